@@ -164,3 +164,34 @@ def signal_transition_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def sliding_rows(spark: SparkSession, root: str) -> DataFrame:
     return S.sliding_rows(decode_signals(spark, root), "120 seconds", "60 seconds")
+
+
+# Reference SQL (DuckDB dialect) over the raw ``market_msgs`` table: signal decoding and transitions.
+SIGNALS_CTE = """
+msgs AS (SELECT DISTINCT ON (partition, "offset") * FROM market_msgs WHERE topic = 'wodeSignal'),
+parsed AS (
+  SELECT partition, "offset", ts, value::JSON AS j FROM msgs WHERE json_valid(value) AND json_type(value::JSON) = 'OBJECT'
+),
+fields AS (
+  SELECT partition, "offset", ts,
+         CASE WHEN json_exists(j, '$.stockCode') THEN j->'$.stockCode' ELSE j->'$.stock_code' END AS code_j,
+         CASE WHEN json_exists(j, '$.wodeSignal') THEN j->'$.wodeSignal' ELSE j->'$.wd_Code' END AS sig_j
+  FROM parsed
+),
+signals AS (
+  SELECT partition AS msg_partition, "offset" AS msg_offset, code_j->>'$' AS stock_code,
+         try_cast(sig_j->>'$' AS INTEGER) AS signal, ts
+  FROM fields
+  WHERE json_type(code_j) = 'VARCHAR' AND contains(code_j->>'$', '.')
+    AND try_cast(sig_j->>'$' AS INTEGER) BETWEEN 1 AND 4
+)"""
+
+SIGNAL_TRANSITIONS_SQL = "WITH " + SIGNALS_CTE + """,
+ordered AS (
+  SELECT *, lag(signal) OVER (PARTITION BY stock_code ORDER BY ts, msg_partition, msg_offset) AS previous FROM signals
+)
+SELECT msg_partition, msg_offset, stock_code, 1 AS wd_signal, 10 * previous + signal AS wd_state, ts
+FROM ordered WHERE 10 * previous + signal IN (13, 23, 31, 41)"""
+
+SIGNAL_LOG_SQL = "WITH " + SIGNALS_CTE + """
+SELECT msg_partition, msg_offset, stock_code, signal AS wd_signal, epoch_us(ts) // 1000 AS sys_create_time FROM signals"""
