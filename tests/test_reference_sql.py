@@ -1,5 +1,7 @@
 """Each query against its reference SQL, run by DuckDB over the same parquet tables."""
 
+import os
+
 import duckdb
 import pytest
 
@@ -41,8 +43,7 @@ def test_query_matches_reference_sql(spark, data_dir, scale, name, query, sql):
 
 
 def test_odd_tables(spark, data_dir):
-    root = f"{data_dir}/../odd" if not data_dir.endswith("/") else f"{data_dir}../odd"
-    import os
+    root = f"{data_dir.rstrip('/')}/odd"
     if not os.path.isdir(root):
         pytest.skip("no odd tables next to the scale folders")
     for name, query, sql in CASES:

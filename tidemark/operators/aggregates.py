@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 
 def mergeable_mean(value: str | Column) -> Column:
@@ -24,19 +25,19 @@ def mergeable_average(df: DataFrame, value: str, keys: tuple[str, ...] = (), cou
     return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
 
 
-@pandas_udf("double")
-def _mean_of(values: pd.Series) -> float:
-    present = values.dropna()
-    return float(present.sum()) / len(present) if len(present) else float("nan")
+def _mean_of(values: pa.Array) -> pa.Scalar:
+    present = len(values) - values.null_count
+    mean = float(pc.sum(values).as_py()) / present if present else float("nan")
+    return pa.scalar(mean, pa.float64())
 
 
 def register_average(spark: SparkSession, name: str = "average") -> str:
     """Register a mean aggregate under ``name`` for SQL; nulls are skipped and no value gives NaN.
 
-    This is a grouped pandas aggregate: each group's values meet in one Python worker, with no
+    This is a grouped Arrow aggregate: each group's values meet in one Python worker, with no
     partial aggregation.  For large groups prefer ``mergeable_mean``, which Spark combines map-side.
     """
-    spark.udf.register(name, _mean_of)
+    spark.udf.register(name, arrow_udf(_mean_of, "double"))
     return name
 
 
