@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import json_fields as J
 from tidemark.functions.text import round_half_up_2, short_code
-from tidemark.operators.joins import broadcast_if_small
 
 # Alert kinds as stored in the subscriptions table.
 KINDS = ("price_down", "price_up", "percent_down", "percent_up", "limit")
@@ -29,17 +28,21 @@ def load_instruments(feed: DataFrame) -> DataFrame:
     return latest.select("stock_code", F.col("r.stock_name").alias("stock_name"))
 
 
-def enrich_instruments(rows: DataFrame, instruments: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
-    """Add ``stock_name`` (null for unknown codes, rows kept) and ``short_code`` (text before the last dot)."""
-    dim = broadcast_if_small(instruments.select("stock_code", "stock_name"), max_broadcast_rows)
+def enrich_instruments(rows: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Add ``stock_name`` (null for unknown codes, rows kept) and ``short_code`` (text before the last dot).
+
+    The dimension has one row per listed stock.  Adaptive execution measures it at run time and
+    broadcasts it when small; pass a frame from ``broadcast_if_small`` to decide up front.
+    """
+    dim = instruments.select("stock_code", "stock_name")
     return rows.join(dim, "stock_code", "left").select(
         *rows.columns, "stock_name", short_code(F.col("stock_code")).alias("short_code")
     )
 
 
-def known_stocks(rows: DataFrame, instruments: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def known_stocks(rows: DataFrame, instruments: DataFrame) -> DataFrame:
     """Rows whose stock_code is in the instrument dimension, with its ``stock_name``."""
-    dim = broadcast_if_small(instruments.select("stock_code", "stock_name"), max_broadcast_rows)
+    dim = instruments.select("stock_code", "stock_name")
     return rows.join(dim, "stock_code", "inner").select(*rows.columns, "stock_name")
 
 

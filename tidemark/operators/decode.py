@@ -62,10 +62,16 @@ def _element_text(value: str, element: str) -> Column:
     return F.get(F.from_json(F.col(value), "array<string>"), F.col(element))
 
 
-def checked_candidates(envelope: DataFrame, kind: str) -> DataFrame:
+def _of_topic(envelope: DataFrame, topic: str, filter_topic: bool) -> DataFrame:
+    """Messages of one topic.  Streams pass ``filter_topic=False``: they filter topics themselves,
+    above the event-time watermark, so that every record still moves event time."""
+    return envelope.where(F.col("topic") == F.lit(topic)) if filter_topic else envelope
+
+
+def checked_candidates(envelope: DataFrame, kind: str, filter_topic: bool = True) -> DataFrame:
     """Every element of price (``kind='price'``) or percent messages with its values and reason."""
     topic, observed_name, threshold_name = CANDIDATE_FIELDS[kind]
-    rows = _array_elements(envelope.where(F.col("topic") == F.lit(topic)))
+    rows = _array_elements(_of_topic(envelope, topic, filter_topic))
     e = F.col("e")
     code_v, user_v, state_v = J.field(e, "stockCode"), J.field(e, "userId"), J.field(e, "state")
     obs_v, thr_v = J.field(e, observed_name), J.field(e, threshold_name)
@@ -103,14 +109,14 @@ CANDIDATE_COLUMNS = ["msg_partition", "msg_offset", "element", "stock_code", "us
                      "observed", "threshold", "ts"]
 
 
-def decode_candidates(envelope: DataFrame, kind: str) -> DataFrame:
+def decode_candidates(envelope: DataFrame, kind: str, filter_topic: bool = True) -> DataFrame:
     """Typed price or percent candidates, one per valid array element (invalid ones are skipped)."""
-    return checked_candidates(envelope, kind).where(F.col("reason").isNull()).select(*CANDIDATE_COLUMNS)
+    return checked_candidates(envelope, kind, filter_topic).where(F.col("reason").isNull()).select(*CANDIDATE_COLUMNS)
 
 
-def checked_quotes(envelope: DataFrame) -> DataFrame:
+def checked_quotes(envelope: DataFrame, filter_topic: bool = True) -> DataFrame:
     doc = J.parse(F.col("value"))
-    rows = envelope.where(F.col("topic") == F.lit(QUOTE_TOPIC)).select("*", doc.alias("d"))
+    rows = _of_topic(envelope, QUOTE_TOPIC, filter_topic).select("*", doc.alias("d"))
     d = F.col("d")
     code_v = J.field(d, "stockCode")
     code_text, bad_code = _code_checks(code_v)
@@ -146,14 +152,14 @@ def checked_quotes(envelope: DataFrame) -> DataFrame:
 QUOTE_COLUMNS = ["msg_partition", "msg_offset", "stock_code", "close", "high", "low", "previous", "ts"]
 
 
-def decode_quotes(envelope: DataFrame) -> DataFrame:
+def decode_quotes(envelope: DataFrame, filter_topic: bool = True) -> DataFrame:
     """Daily quotes: close, the day's upper and lower limit prices and the previous close."""
-    return checked_quotes(envelope).where(F.col("reason").isNull()).select(*QUOTE_COLUMNS)
+    return checked_quotes(envelope, filter_topic).where(F.col("reason").isNull()).select(*QUOTE_COLUMNS)
 
 
-def checked_signals(envelope: DataFrame) -> DataFrame:
+def checked_signals(envelope: DataFrame, filter_topic: bool = True) -> DataFrame:
     doc = J.parse(F.col("value"))
-    rows = envelope.where(F.col("topic") == F.lit(SIGNAL_TOPIC)).select("*", doc.alias("d"))
+    rows = _of_topic(envelope, SIGNAL_TOPIC, filter_topic).select("*", doc.alias("d"))
     d = F.col("d")
     code_v = J.field(d, "stockCode", "stock_code")
     signal_v = J.field(d, "wodeSignal", "wd_Code")
@@ -181,9 +187,9 @@ def checked_signals(envelope: DataFrame) -> DataFrame:
 SIGNAL_COLUMNS = ["msg_partition", "msg_offset", "stock_code", "signal", "ts"]
 
 
-def decode_signals(envelope: DataFrame) -> DataFrame:
+def decode_signals(envelope: DataFrame, filter_topic: bool = True) -> DataFrame:
     """Trading signals (1 Sell, 2 Empty, 3 Buy, 4 Hold) under either key spelling."""
-    return checked_signals(envelope).where(F.col("reason").isNull()).select(*SIGNAL_COLUMNS)
+    return checked_signals(envelope, filter_topic).where(F.col("reason").isNull()).select(*SIGNAL_COLUMNS)
 
 
 def decode_indicators(envelope: DataFrame) -> DataFrame:

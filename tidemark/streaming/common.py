@@ -43,12 +43,22 @@ def topic_stream(spark: SparkSession, source: str, topics: list[str] | None, lat
         )
     else:
         raw = record_stream(spark, source, "market_msgs", glob, max_files_per_trigger)
-    watermarked = raw.withWatermark("ts", lateness)
+    watermarked = hold_filters_above(raw.withWatermark("ts", lateness))
     if topics:
         watermarked = watermarked.where(after_watermark(F.col("topic").isin(*[t.strip() for t in topics])))
     return watermarked
 
 
+def hold_filters_above(df: DataFrame) -> DataFrame:
+    """Keep every later filter above the watermark node, so records the job drops still move event time.
+
+    The optimizer pushes filters that do not mention the event-time column below the watermark.
+    A projection with a non-deterministic column (the id of the task that read the record) is a
+    barrier it does not push through.
+    """
+    return df.withColumn("read_task", F.spark_partition_id())
+
+
 def after_watermark(predicate):
     """A filter Spark keeps above the watermark node, so filtered-out records still move event time.
 
@@ -61,7 +71,7 @@ def after_watermark(predicate):
 def line_stream(spark: SparkSession, source: str, stream: str, lateness: str = "10 minutes",
                 glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines ``line_no, value, ts`` of one named text stream, watermarked before the stream filter."""
-    raw = record_stream(spark, source, "text_lines", glob, max_files_per_trigger).withWatermark("ts", lateness)
+    raw = hold_filters_above(record_stream(spark, source, "text_lines", glob, max_files_per_trigger).withWatermark("ts", lateness))
     return raw.where(after_watermark(F.col("stream") == F.lit(stream))).select("line_no", "value", "ts")
 
 

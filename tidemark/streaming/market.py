@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidemark.operators import alerts as A
 from tidemark.operators import decode as D
 from tidemark.operators import outputs as O
+from tidemark.operators.joins import broadcast_if_small
 from tidemark.sources.tables import read_table
 from tidemark.streaming.common import read_batches, run_to_end, topic_stream, write_batch
 
@@ -30,8 +31,9 @@ def _dimensions(spark: SparkSession, tables_root: str, out_dir: str) -> dict[str
     A.load_instruments(read_table(spark, tables_root, "instrument_feed")).write.mode("overwrite").parquet(
         f"{out_dir}/instruments"
     )
+    # Read once per micro-batch, so the size check runs once per run and the join never shuffles.
     return {
-        "instruments": spark.read.parquet(f"{out_dir}/instruments"),
+        "instruments": broadcast_if_small(spark.read.parquet(f"{out_dir}/instruments"), 2_000_000),
         "subscriptions": read_table(spark, tables_root, "subscriptions"),
         "watchlist": read_table(spark, tables_root, "watchlist"),
         "devices": read_table(spark, tables_root, "devices"),
@@ -204,7 +206,7 @@ def limit_alert_job(spark: SparkSession, source: str, tables_root: str, out_dir:
 
     run_to_end(env, f"{out_dir}/_checkpoint_logs", on_logs)
 
-    hits = A.limit_hits(D.decode_quotes(env))
+    hits = A.limit_hits(D.decode_quotes(env, filter_topic=False))
     firsts = hits.groupBy("stock_code").applyInPandasWithState(
         _first_hit, FIRST_HIT_SCHEMA, FIRST_HIT_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
@@ -293,7 +295,7 @@ def signal_alert_job(spark: SparkSession, source: str, out_dir: str, lateness: s
         batch.unpersist()
 
     run_to_end(env, f"{out_dir}/_checkpoint_logs", on_logs)
-    transitions = D.decode_signals(env).groupBy("stock_code").applyInPandasWithState(
+    transitions = D.decode_signals(env, filter_topic=False).groupBy("stock_code").applyInPandasWithState(
         _signal_transitions, TRANSITION_SCHEMA, SIGNAL_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     path = f"{out_dir}/wd_signal"
