@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB over the same parquet tables."""
+"""Each query against its equivalent SQL, run by DuckDB over the same parquet tables."""
 
 import os
 
@@ -35,7 +35,7 @@ def duck_rows(root, sql):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, data_dir, scale, name, query, sql):
+def test_query_matches_equivalent_sql(spark, data_dir, scale, name, query, sql):
     root = f"{data_dir}/{scale}"
     df = query(spark, root)
     expected = duck_rows(root, sql)

@@ -166,7 +166,7 @@ def sliding_rows(spark: SparkSession, root: str) -> DataFrame:
     return S.sliding_rows(decode_signals(spark, root), "120 seconds", "60 seconds")
 
 
-# Reference SQL (DuckDB dialect) over the raw ``market_msgs`` table: signal decoding and transitions.
+# Equivalent SQL (DuckDB dialect) over the raw ``market_msgs`` table: signal decoding and transitions.
 SIGNALS_CTE = """
 msgs AS (SELECT DISTINCT ON (partition, "offset") * FROM market_msgs WHERE topic = 'wodeSignal'),
 parsed AS (

@@ -98,7 +98,7 @@ REPORT_TABLES = ("session_aggr_stat", "session_random_extract", "top10_category"
                  "session_detail")
 
 
-# Reference SQL (DuckDB dialect) over the raw ``action_log`` table, restating the reports above.
+# Equivalent SQL (DuckDB dialect) over the raw ``action_log`` table, restating the reports above.
 NORMALIZED_ACTIONS_CTE = """
 actions AS (
   SELECT action_id, user_id, session_id, page_id,

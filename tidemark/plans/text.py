@@ -94,7 +94,7 @@ def document_embedding_job(spark: SparkSession, root: str, out_dir: str | None =
     return spark.read.parquet(f"{base}/line_vectors")
 
 
-# Reference SQL (DuckDB dialect) over the raw ``text_lines`` table.
+# Equivalent SQL (DuckDB dialect) over the raw ``text_lines`` table.
 WORDS_CTE = """
 words AS (
   SELECT line_no, ts, unnest(CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
