@@ -9,8 +9,6 @@ import datetime as dt
 import json
 import random
 
-import pytest
-
 from tests.compare import assert_same_rows
 from tidemark.operators import decode as D
 from tidemark.operators import signals as SG
@@ -54,10 +52,6 @@ def heartbeats(spark, folder):
         spark.createDataFrame(beat, ENV).coalesce(1).write.parquet(f"{folder}/p9{i:02d}")
 
 
-@pytest.mark.xfail(strict=True, reason=(
-    "known open issue: on a finite replay the signals of the last `lateness` before the end stay in "
-    "per-stock state, because the decoder's filters are pushed below the watermark and the closing "
-    "heartbeat record never moves event time"))
 def test_signal_stream_equals_batch_across_restart(spark, tmp_dir):
     rows = signal_log_rows()
     source = f"{tmp_dir}/in"

@@ -52,3 +52,13 @@ def finite_double(txt: Column) -> Column:
 def integer(txt: Column, dtype: str = "bigint") -> Column:
     """Integer of the text, null when it is not an integer of that width."""
     return txt.try_cast(dtype)
+
+
+def keep_if(predicate: Column, ts: str = "ts") -> Column:
+    """``predicate`` tied to the event-time column.
+
+    In a stream the optimizer pushes filters that do not mention the event-time column below the
+    watermark, so records they drop would no longer move event time; this form stays in place.
+    Rows without a time are dropped.
+    """
+    return F.when(F.col(ts).isNotNull(), predicate).otherwise(F.lit(False))

@@ -98,7 +98,7 @@ def limit_hits(quotes: DataFrame) -> DataFrame:
         flag.alias("inc_drop_stop"),
         round_half_up_2(pct).alias("percent_now"),
         "ts",
-    ).where(F.col("inc_drop_stop").isNotNull())
+    ).where(J.keep_if(F.col("inc_drop_stop").isNotNull()))
 
 
 def first_hits(hits: DataFrame) -> DataFrame:

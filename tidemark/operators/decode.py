@@ -111,7 +111,7 @@ CANDIDATE_COLUMNS = ["msg_partition", "msg_offset", "element", "stock_code", "us
 
 def decode_candidates(envelope: DataFrame, kind: str, filter_topic: bool = True) -> DataFrame:
     """Typed price or percent candidates, one per valid array element (invalid ones are skipped)."""
-    return checked_candidates(envelope, kind, filter_topic).where(F.col("reason").isNull()).select(*CANDIDATE_COLUMNS)
+    return checked_candidates(envelope, kind, filter_topic).where(J.keep_if(F.col("reason").isNull())).select(*CANDIDATE_COLUMNS)
 
 
 def checked_quotes(envelope: DataFrame, filter_topic: bool = True) -> DataFrame:
@@ -154,7 +154,7 @@ QUOTE_COLUMNS = ["msg_partition", "msg_offset", "stock_code", "close", "high", "
 
 def decode_quotes(envelope: DataFrame, filter_topic: bool = True) -> DataFrame:
     """Daily quotes: close, the day's upper and lower limit prices and the previous close."""
-    return checked_quotes(envelope, filter_topic).where(F.col("reason").isNull()).select(*QUOTE_COLUMNS)
+    return checked_quotes(envelope, filter_topic).where(J.keep_if(F.col("reason").isNull())).select(*QUOTE_COLUMNS)
 
 
 def checked_signals(envelope: DataFrame, filter_topic: bool = True) -> DataFrame:
@@ -189,7 +189,7 @@ SIGNAL_COLUMNS = ["msg_partition", "msg_offset", "stock_code", "signal", "ts"]
 
 def decode_signals(envelope: DataFrame, filter_topic: bool = True) -> DataFrame:
     """Trading signals (1 Sell, 2 Empty, 3 Buy, 4 Hold) under either key spelling."""
-    return checked_signals(envelope, filter_topic).where(F.col("reason").isNull()).select(*SIGNAL_COLUMNS)
+    return checked_signals(envelope, filter_topic).where(J.keep_if(F.col("reason").isNull())).select(*SIGNAL_COLUMNS)
 
 
 def decode_indicators(envelope: DataFrame) -> DataFrame:
