@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import packing
+from tidemark.llm import mixing, packing, quality
 from tidemark.sources.tables import read_table
 
 
@@ -23,3 +23,17 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words the mix takes of every document; sources weigh 3, 1 and 2 in turn."""
+    mix = mixing.mix_sources(read_table(spark, root, "documents", ["doc_id", "text", "source"]))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts of every document and whether its language's proven cutoffs keep it."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text", "lang"])
+    verdicts = quality.quality_verdicts(docs, read_table(spark, root, "labels", ["doc_id", "quality"]))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return verdicts.select("doc_id", *counts, "base_failed", "kept")
