@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, packing, quality
+from tidemark.llm import mixing, packing, quality, toxicity
 from tidemark.sources.tables import read_table
 
 
@@ -17,6 +17,11 @@ def word_tokenizer(folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
 
 
+def fold(folds: int) -> Column:
+    """The document's fold: the checksum of its id as text, modulo ``folds``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pieces in training sequences of at most 4096 tokens, with a checksum of their ids."""
     pieces = packing.pack_documents(read_table(spark, root, "documents", ["doc_id", "text"]), word_tokenizer())
@@ -37,3 +42,12 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     verdicts = quality.quality_verdicts(docs, read_table(spark, root, "labels", ["doc_id", "quality"]))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return verdicts.select("doc_id", *counts, "base_failed", "kept")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity; the fifth of the labelled documents in fold 0 is held out from training."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    labels = read_table(spark, root, "labels", ["doc_id", "toxic"]).filter(fold(5) != 0)
+    scores = toxicity.score_toxicity(docs, toxicity.train_tagger(docs, labels))
+    held_out = F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out")
+    return scores.select("doc_id", held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
