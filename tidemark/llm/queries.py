@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, packing, quality, toxicity
+from tidemark.llm import mixing, ngram_join, packing, quality, toxicity
 from tidemark.sources.tables import read_table
 
 
@@ -51,3 +51,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     scores = toxicity.score_toxicity(docs, toxicity.train_tagger(docs, labels))
     held_out = F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out")
     return scores.select("doc_id", held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def ngram_components(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's near-duplicate group: links are shared five-word shingles of 80 percent or more."""
+    return ngram_join.ngram_components(read_table(spark, root, "documents", ["doc_id", "text"]))
