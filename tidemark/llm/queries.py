@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, ngram_join, packing, quality, toxicity
+from tidemark.llm import mixing, ngram_join, packing, quality, secrets, toxicity
 from tidemark.sources.tables import read_table
 
 
@@ -56,3 +56,19 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def ngram_components(spark: SparkSession, root: str) -> DataFrame:
     """Every document's near-duplicate group: links are shared five-word shingles of 80 percent or more."""
     return ngram_join.ngram_components(read_table(spark, root, "documents", ["doc_id", "text"]))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: counts and a checksum of the pattern spans, and all spans as text."""
+    found = secrets.find_secrets(read_table(spark, root, "documents", ["doc_id", "text"]))
+    by_pattern = F.filter("spans", lambda span: span["kind"] != "literal")
+    count = lambda kind: F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ","
+    )
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
