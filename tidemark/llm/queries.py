@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, ngram_join, packing, quality, secrets, toxicity
+from tidemark.llm import fingerprints, html, language, language_model, mixing, ngram_join, packing, quality, secrets, toxicity
 from tidemark.sources.tables import read_table
 
 
@@ -72,3 +72,33 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language; the quarter of them in fold 2 is held out from learning."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text", "lang"])
+    profiles = language.learn_profiles(docs.filter(fold(4) != 2))
+    held_out = F.coalesce(fold(4) == 2, F.lit(False)).alias("held_out")
+    return language.predict_language(docs, profiles).select("doc_id", held_out, "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = html.main_text(read_table(spark, root, "pages", ["page_id", "url", "html"]))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's fingerprint, and how like it is to that of its edited text and of the next document."""
+    found = fingerprints.edit_likeness(read_table(spark, root, "documents", ["doc_id", "text"]))
+    digest = F.sha2("edited", 256).alias("edited_sha256")
+    return found.select(
+        "doc_id", "n_chars", digest, "fingerprint", "edited_fingerprint", "near_edited", "near_next"
+    )
+
+
+def scored_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log probability; the tenth of them in fold 0 is held out from the model."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    held_out = F.coalesce(fold(10) == 0, F.lit(False))
+    return language_model.score_texts(docs.withColumn("held_out", held_out))
