@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +52,29 @@ def unpack_sorted(code: bytes) -> np.ndarray:
     return above.view(np.uint64).ravel() + (high << np.uint64(8 * low) if low < 8 else np.uint64(0)) + first
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Small numbers in few bytes."""
+    return zlib.compress(counts.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack_counts(code: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(code), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+
+
+def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the column ``text``, which is sent twice."""
+    packer = zstandard.ZstdCompressor(level=3)
+    for batch in batches:
+        at = batch.schema.get_field_index("text")
+        packed = [packer.compress((text or "").encode()) for text in batch.column(at).to_pylist()]
+        yield batch.set_column(at, "text", pa.array(packed, pa.binary()))
+
+
+def unpack_texts(table: pa.Table) -> pa.Array:
+    unpacker = zstandard.ZstdDecompressor()
+    return pa.array([unpacker.decompress(text) for text in table["text"].to_pylist()], pa.binary())
+
+
 def quantised(chance: np.ndarray) -> np.ndarray:
     """Chances as codes of one byte, in equal steps of their logarithm down to 10**-9."""
     return np.clip(1 - np.round(np.log10(chance) * STEPS), 1, 255).astype(np.uint8)
@@ -123,17 +150,18 @@ def score_texts(docs: DataFrame, group_size: int = 2000) -> DataFrame:
     count = docs.count()
     groups, bits = max(1, count // group_size), max(4, (count // group_size).bit_length())
     texts = docs.select("doc_id", "text", "held_out", F.pmod(F.xxhash64("doc_id", F.lit("model")), F.lit(groups)).cast("int").alias("group"))
+    texts = texts.mapInArrow(pack_texts, "doc_id bigint, text binary, held_out boolean, group int")
 
     def ask(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        doc, tokens, pairs = token_pairs(table["text"].combine_chunks())
+        doc, tokens, pairs = token_pairs(unpack_texts(table))
         train = ~table["held_out"].to_numpy()[doc]
         rows = []
         for level, all_keys in enumerate((tokens, pairs)):
             keys, place = np.unique(all_keys, return_inverse=True)
-            counts = np.bincount(place, train, len(keys)).astype(np.uint32)
+            counts = np.bincount(place, train, len(keys))
             limits = by_shard(keys, bits)
             for shard, (a, b) in enumerate(zip(limits[:-1], limits[1:], strict=True)):
-                rows.append((shard, key[0].as_py(), level, pack_sorted(keys[a:b]), counts[a:b].tobytes()))
+                rows.append((shard, key[0].as_py(), level, pack_sorted(keys[a:b]), pack_counts(counts[a:b])))
         schema = pa.schema([("shard", pa.int32()), ("group", pa.int32()), ("level", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
         return pa.table([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
 
@@ -141,13 +169,13 @@ def score_texts(docs: DataFrame, group_size: int = 2000) -> DataFrame:
         groups, level = table["group"].to_pylist(), key[1].as_py()
         asked = [unpack_sorted(x.as_py()) for x in table["keys"]]
         keys, place = np.unique(np.concatenate(asked), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["counts"]]), len(keys))
+        counts = np.bincount(place, np.concatenate([unpack_counts(x.as_py()) for x in table["counts"]]), len(keys))
         if level:
             seen = counts > 0
             found, left_over = Trie(keys[seen], counts[seen]).find(keys)
-            replies = [(found[i].tobytes(), left_over[i].tobytes()) for i in np.split(place, np.cumsum([len(x) for x in asked])[:-1])]
+            replies = [(zlib.compress(found[i].tobytes(), 1), zlib.compress(left_over[i].tobytes(), 1)) for i in np.split(place, np.cumsum([len(x) for x in asked])[:-1])]
         else:
-            replies = [(counts[i].astype(np.uint32).tobytes(), b"") for i in np.split(place, np.cumsum([len(x) for x in asked])[:-1])]
+            replies = [(pack_counts(counts[i]), b"") for i in np.split(place, np.cumsum([len(x) for x in asked])[:-1])]
         columns = {
             "group": pa.array(groups, pa.int32()), "shard": pa.array([key[0].as_py()] * len(groups), pa.int32()),
             "level": pa.array([level] * len(groups), pa.int32()), "found": pa.array([x for x, _ in replies], pa.binary()),
@@ -167,14 +195,15 @@ def score_texts(docs: DataFrame, group_size: int = 2000) -> DataFrame:
     train_tokens, types = total
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
-        doc, tokens, pairs = token_pairs(table["text"].combine_chunks())
+        doc, tokens, pairs = token_pairs(unpack_texts(table))
         replies = replies.sort_by([("level", "ascending"), ("shard", "ascending")])
         level = replies["level"].to_numpy()
-        whole = lambda name, n: b"".join(x.as_py() for x, y in zip(replies[name], level, strict=True) if y == n)
-        counts = np.frombuffer(whole("found", 0), np.uint32)[np.unique(tokens, return_inverse=True)[1]]
+        parts = lambda name, n: [x.as_py() for x, y in zip(replies[name], level, strict=True) if y == n]
+        codes = lambda name: np.frombuffer(b"".join(map(zlib.decompress, parts(name, 1))), np.uint8)
+        counts = np.concatenate([unpack_counts(x) for x in parts("found", 0)])[np.unique(tokens, return_inverse=True)[1]]
         place = np.unique(pairs, return_inverse=True)[1]
-        chance = CHANCES[np.frombuffer(whole("found", 1), np.uint8)[place]]
-        left_over = CHANCES[np.frombuffer(whole("left_over", 1), np.uint8)[place]]
+        chance = CHANCES[codes("found")[place]]
+        left_over = CHANCES[codes("left_over")[place]]
         base = (counts + SMOOTHING) / (train_tokens + SMOOTHING * (types + 1))
         total = lambda values: np.bincount(doc, values, len(table))
         return pa.table({
