@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 WORD = re.compile(r"\w+")
 ROOT = 4
 AROUND = 4
+PAIRS_SEEN = 1 << 26
 
 
 def lower(text: str) -> str:
@@ -112,25 +114,38 @@ class Tagger:
 def telling_features(texts: list[str], toxic: list[int], least: int = 3) -> set[str]:
     """Features far more common in toxic documents than chance allows, by their likelihood ratio.
 
-    A document counts once for a feature, and only if no earlier one had the same word after the same
-    word.  So the words of copies and shared passages do not add up, while real insults, which stand
-    in ever new company, do.
+    A document counts once for a word, and only if none before it with the same label had the word
+    after the same word.  So the words of copies and shared passages do not add up, while real
+    insults, which stand in ever new company, do.  What is kept in memory are the words of toxic
+    documents and a fixed table of marks for the pairs seen.
     """
-    counts, totals, seen = (Counter(), Counter()), [0, 0], set()
-    for text, label in zip(texts, toxic, strict=True):
-        words = WORD.findall(lower(text))
-        new = set(zip(words, ["", *words], strict=False)) - seen
-        seen |= new
-        different = {word for word, _ in new}
-        totals[label] += len(different)
-        counts[label].update({name for word in different for name in features(word)})
+    totals = [0, 0]
+
+    def new_words(label: int) -> Iterator[set[str]]:
+        seen = bytearray(PAIRS_SEEN)
+        for text in (text for text, found in zip(texts, toxic, strict=True) if found == label):
+            words, new = WORD.findall(lower(text)), set()
+            for before, word in zip(["", *words], words, strict=False):
+                place = zlib.crc32(f"{before} {word}".encode()) % PAIRS_SEEN
+                if not seen[place]:
+                    seen[place] = 1
+                    new.add(word)
+            totals[label] += len(new)
+            yield new
+
+    words = Counter(word for new in new_words(1) for word in new)
+    tested = Counter({word: k for word, k in words.items() if k >= least})
+    for word, k in words.items():
+        for name in features(word)[1:]:
+            tested[name] += k
+    tested = {name: k for name, k in tested.items() if k >= least}
+    clean_words = Counter(name for new in new_words(0) for word in new for name in features(word) if name in tested)
     share = totals[1] / max(sum(totals), 1)
-    tested = {name: k for name, k in counts[1].items() if k >= least}
     kind = lambda name: len(name) if name.endswith("*") else 0
     needed = {length: 2 * math.log(k) for length, k in Counter(map(kind, tested)).items()}  # corrects for testing k features
 
     def telling(name: str, k: int) -> bool:
-        n = k + counts[0][name]
+        n = k + clean_words[name]
         if share == 1 or k <= 3 * n * share / (1 + 2 * share):  # at least three times the odds
             return False
         clean = (n - k) * math.log((n - k) / (n * (1 - share))) if n > k else 0.0
