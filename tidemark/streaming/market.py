@@ -157,16 +157,7 @@ def _first_hit(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> I
     """Hold a stock's earliest hit until the watermark passes it, then emit it once."""
     cols = ["stock_code", "inc_drop_stop", "percent_now", "ts", "msg_partition", "msg_offset"]
     best = state.get if state.exists else (False, None, None, None, None, None)
-    if state.hasTimedOut:
-        if not best[0] and best[1] is not None:
-            state.update((True, best[1], best[2], best[3], best[4], best[5]))
-            yield pd.DataFrame([{
-                "stock_code": key[0], "inc_drop_stop": best[4],
-                "percent_now": None if best[5] is None else Decimal(best[5]),
-                "ts": pd.Timestamp(best[1], unit="us"), "msg_partition": best[2], "msg_offset": best[3],
-            }], columns=cols)
-        return
-    for pdf in pdfs:
+    for pdf in () if state.hasTimedOut else pdfs:
         if best[0] or pdf.empty:
             continue
         ts_us = pdf["ts"].astype("datetime64[us]").astype("int64")
@@ -176,10 +167,19 @@ def _first_hit(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> I
         cand = (int(row.t), int(row.p), int(row.o))
         if best[1] is None or cand < (best[1], best[2], best[3]):
             best = (False, cand[0], cand[1], cand[2], int(row.f), None if pd.isna(row.c) else str(row.c))
-    if not best[0] and best[1] is not None:
+    if best[0] or best[1] is None:
+        return
+    # A later hit can come when the watermark is already past the held one, which no timeout may then name.
+    if state.hasTimedOut or state.getCurrentWatermarkMs() > best[1] // 1000:
+        state.update((True, *best[1:]))
+        yield pd.DataFrame([{
+            "stock_code": key[0], "inc_drop_stop": best[4],
+            "percent_now": None if best[5] is None else Decimal(best[5]),
+            "ts": pd.Timestamp(best[1], unit="us"), "msg_partition": best[2], "msg_offset": best[3],
+        }], columns=cols)
+    else:
         state.update(best)
-        state.setTimeoutTimestamp(best[1] // 1000)
-    return iter(())
+        state.setTimeoutTimestamp(best[1] // 1000 + 1)
 
 
 def limit_alert_job(spark: SparkSession, source: str, tables_root: str, out_dir: str, lateness: str = "5 minutes",
