@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.ngram_join import link_region, ngram_components
+from tidemark.llm.ngram_join import link_region, ngram_components, split_regions
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -70,6 +70,24 @@ def test_components_equal_those_of_all_pairs(spark):
     assert ngram_components(docs.limit(0)).count() == 0
 
 
+def test_large_regions_are_cut_and_keep_all_links(spark):
+    draw = random.Random(5)
+    base = [f"w{i}" for i in range(60)]
+    texts = []
+    for i in range(150):
+        text = list(base)
+        for _ in range(draw.randrange(7)):
+            text[draw.randrange(60)] = f"e{draw.randrange(99)}"
+        texts.append(" ".join(text))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {x.doc_id: x.component_id for x in ngram_components(docs, most_shingles=1500).collect()}
+    assert got == dict(enumerate(all_pairs([shingles(x) for x in texts], lambda shared, union: 100 * shared >= 80 * union)))
+
+    members = docs.selectExpr("0L AS component", "doc_id AS node", "text", "6L AS slices")
+    sizes = [x["count"] for x in split_regions(members, 80)[1].groupBy("component", "one", "other").count().collect()]
+    assert len(sizes) > 1 and max(sizes) < 75
+
+
 def test_long_paths_are_one_component(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (103, 101), (5, 5)]
     got = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()

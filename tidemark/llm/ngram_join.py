@@ -64,16 +64,25 @@ class Groups:
             self.root[np.isin(self.root, roots)] = roots[0]
 
 
-def link_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
+def shared_with(pivot: np.ndarray, flat: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many shingles each set shares with the pivot; ``flat`` has the sets, none empty, one after the other."""
+    same = pivot[np.minimum(np.searchsorted(pivot, flat), len(pivot) - 1)] == flat
+    return np.add.reduceat(same.astype(np.int64), np.cumsum(sizes) - sizes)
+
+
+def link_region(sets: list[np.ndarray], percent: int, known: np.ndarray | None = None) -> np.ndarray:
     """For each set the number of the first one that it is linked with, directly or by way of others.
 
     A region is split by a pivot.  Sets near it are linked with it at once.  With distance 1 minus
     the Jaccard similarity, two linked sets are at most ``reach`` apart, so a partner of a set inside
     the border lies no further than ``reach`` beyond it.  The inner region therefore also holds the
     sets in that window, the outer one all sets beyond the border, and both are split again.
-    Regions whose members are already linked with each other are done.
+    Regions whose members are already linked with each other are done.  The numbers in ``known`` are
+    of sets that are linked from the start.
     """
     groups, reach = Groups(len(sets)), 1 - percent / 100
+    if known is not None and len(known):
+        groups.link(known)
     sizes = np.array([len(x) for x in sets])
     regions = [np.arange(len(sets))]
     while regions:
@@ -83,10 +92,7 @@ def link_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
         roots, counts = np.unique(groups.root[region], return_counts=True)
         pivot = region[np.argmax(groups.root[region] == roots[np.argmin(counts)])]  # of the smallest group
         flat = np.concatenate([sets[i] for i in region])
-        places = np.searchsorted(sets[pivot], flat)
-        same = sets[pivot][np.minimum(places, len(sets[pivot]) - 1)] == flat
-        starts = np.concatenate([[0], np.cumsum(sizes[region])[:-1]])
-        shared = np.add.reduceat(same.astype(np.int64), starts)
+        shared = shared_with(sets[pivot], flat, sizes[region])
         union = sizes[region] + sizes[pivot] - shared
         groups.link(region[100 * shared >= percent * union])
         others = region != pivot
@@ -102,7 +108,84 @@ def link_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return np.unique(groups.root, return_index=True)[1][np.unique(groups.root, return_inverse=True)[1]]
 
 
-def ngram_components(docs: DataFrame, percent: int = 80) -> DataFrame:
+def measured(members: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
+    """``members`` with their likeness to the pivots of their region, worked out slice by slice.
+
+    ``near`` is the sum over all pivots.  ``belt`` (the likeness in tenths) and ``linked`` are those of the first one.
+    """
+    empty = {
+        "component": pa.int64(), "node": pa.int64(), "text": pa.string(), "size": pa.int64(), "near": pa.float64(),
+        "belt": pa.int64(), "linked": pa.bool_(),
+    }
+
+    def measure(table: pa.Table, pivots: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return pa.table({name: pa.array([], kind) for name, kind in empty.items()})
+        sets = shingle_sets(table["text"].combine_chunks())
+        sizes = np.array([len(x) for x in sets], dtype=np.int64)
+        flat, near = np.concatenate(sets), np.zeros(len(sets))
+        belt, linked = np.zeros(len(sets), np.int64), np.zeros(len(sets), bool)
+        for i, pivot in enumerate(shingle_sets(pivots["pivot"].combine_chunks())):
+            shared = shared_with(pivot, flat, sizes)
+            union = sizes + len(pivot) - shared
+            near += shared / union
+            if i == 0:
+                belt, linked = 10 * shared // union, 100 * shared >= percent * union
+        found = {"size": sizes, "near": near, "belt": belt, "linked": linked}
+        return pa.table({name: table[name] for name in ("component", "node", "text")} | found)
+
+    schema = "component bigint, node bigint, text string, size bigint, near double, belt bigint, linked boolean"
+    slices = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))
+    spread = pivots.select(F.col("component").alias("region"), F.col("text").alias("pivot"), slices.alias("part"))
+    return members.groupBy("component", "slice").cogroup(spread.groupBy("region", "part")).applyInArrow(measure, schema)
+
+
+def split_regions(members: DataFrame, percent: int, samples: int = 16) -> tuple[DataFrame, DataFrame]:
+    """Cut regions that are too large for one task into parts in which all their links can be found.
+
+    ``members`` has ``component``, ``node``, ``text`` and ``slices``, in how many tasks the region fits.
+    Returns the links (``a``, ``b``) with each region's centre, and the members of the parts, told
+    apart by ``component``, ``one`` and ``other``.
+
+    The centre is the document most like a few others, so most near copies of one text are linked
+    with it at once and need no comparison among themselves.  The other members are dealt to blocks
+    by their likeness to the centre.  Likeness to a third document differs by no more than the
+    distance of two documents, so only blocks of similar likeness can have links between them.
+    Each pair of such blocks is a part.
+    """
+    members = checkpointed(members.withColumn("slice", F.pmod(F.xxhash64("node"), F.col("slices"))))
+    order = W.partitionBy("component").orderBy(F.xxhash64("node", F.lit("sample")))
+    some = members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= samples)
+    best = measured(members, some.select("component", "text", "slices"), percent)
+    best = best.groupBy("component").agg(F.max(F.struct("near", "node")).alias("best")).select(F.col("best.node").alias("node"))
+    centres = members.join(best, "node").groupBy("component", "slices").agg(F.min("text").alias("text"), F.min("node").alias("centre"))
+    centres = checkpointed(centres)
+    near = checkpointed(measured(members, centres.select("component", "text", "slices"), percent))
+    links = near.filter("linked").join(centres, "component").select(F.col("node").alias("a"), F.col("centre").alias("b"))
+
+    per_slice = members.groupBy("component").agg(F.first("slices").alias("slices"))
+    sizes = near.groupBy("component", "belt", "linked").agg(F.sum("size").alias("size"))
+    whole = sizes.groupBy("component").agg(F.sum("size").alias("whole")).join(per_slice, "component")
+    belts = sizes.join(whole, "component").select(
+        "component", "belt", "linked", F.ceil(2 * F.col("size") * F.col("slices") / F.col("whole")).alias("parts")
+    )
+    # a block's number tells its belt and whether its members are linked with the centre
+    number = lambda part: part * 32 + F.col("belt") * 2 + F.col("linked").cast("int")
+    blocks = belts.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    blocks = blocks.select("component", number(F.col("part")).alias("one"))
+    belt = lambda name: F.floor(F.col(name) % 32 / 2)
+    pairs = blocks.join(blocks.withColumnRenamed("one", "other"), "component").filter(
+        (F.col("one") <= F.col("other"))
+        & ((F.col("one") % 2 == 0) | (F.col("other") % 2 == 0))
+        & (10 * (F.abs(belt("one") - belt("other")) - 1) < 100 - percent)
+    )
+    pairs = pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "other"))))
+    part = F.pmod(F.xxhash64("node", F.lit("part")), F.col("parts"))
+    dealt = near.join(belts, ["component", "belt", "linked"]).withColumn("block", number(part))
+    return links, dealt.join(pairs, ["component", "block"]).select("component", "one", "other", "node", "text", "linked")
+
+
+def ngram_components(docs: DataFrame, percent: int = 80, most_shingles: int = 4_000_000) -> DataFrame:
     """Link documents (``doc_id``, ``text``) that share ``percent`` of their united five-word shingles.
 
     Returns per document ``n_shingles``, the size of its set, and ``component_id``, the smallest
@@ -115,13 +198,17 @@ def ngram_components(docs: DataFrame, percent: int = 80) -> DataFrame:
        that many documents share fill regions more than copies do, so they bring few together.
        Documents that still meet, directly or by way of others, form a larger region.
     3. These regions are split by documents as pivots until all links are known; see ``link_region``.
+       Regions with more than ``most_shingles`` are first cut into parts of about that size; see
+       ``split_regions``.
 
     Documents without words, null texts too, have no shingles and are linked with nothing.  Repeated
     rows are equal documents.  Rows without ``doc_id`` are left as they are, each a component of its own (null).
     """
     texts = docs.select("doc_id", "text")
     sets = checkpointed(texts.mapInArrow(describe, "doc_id bigint, n_shingles bigint, key bigint"))
-    classes = sets.filter("n_shingles > 0 and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("first_id"))
+    classes = sets.filter("n_shingles > 0 and doc_id is not null").groupBy("key").agg(
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size")
+    )
 
     def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -157,8 +244,20 @@ def ngram_components(docs: DataFrame, percent: int = 80) -> DataFrame:
         firsts = link_region(shingle_sets(table["text"].combine_chunks()), percent)
         return pa.table({"first_id": nodes, "component_id": nodes[firsts]})
 
+    def link_part(table: pa.Table) -> pa.Table:
+        nodes = table["node"].to_numpy()
+        firsts = link_region(shingle_sets(table["text"].combine_chunks()), percent, np.flatnonzero(table["linked"].to_numpy()))
+        return pa.table({"a": nodes, "b": nodes[firsts]})
+
+    sizes = candidates.join(classes, F.col("node") == F.col("first_id")).groupBy("component").agg(F.sum("size").alias("size"))
+    large = checkpointed(sizes.filter(F.col("size") > most_shingles).select("component", F.ceil(F.col("size") / most_shingles).alias("slices")))
     members = texts.join(candidates, F.col("doc_id") == F.col("node")).select("node", "text", "component")
-    linked = members.groupBy("component").applyInArrow(link, "first_id bigint, component_id bigint")
+    small = members.join(F.broadcast(large), "component", "left_anti")
+    linked = small.groupBy("component").applyInArrow(link, "first_id bigint, component_id bigint")
+    if not large.isEmpty():
+        links, parts = split_regions(members.join(F.broadcast(large), "component"), percent)
+        found = parts.groupBy("component", "one", "other").applyInArrow(link_part, "a bigint, b bigint")
+        linked = linked.unionByName(connected_components(links.unionByName(found)).toDF("first_id", "component_id"))
     linked = linked.groupBy("first_id").agg(F.min("component_id").alias("component_id"))  # one row for repeated ids
     found = classes.join(linked, "first_id", "left").select("key", F.coalesce("component_id", "first_id").alias("component_id"))
     alone = (F.col("n_shingles") == 0) | F.col("doc_id").isNull()
