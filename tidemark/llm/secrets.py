@@ -78,10 +78,19 @@ def assigned_secrets(text: str, least: float = 0.5) -> list[Span]:
     return sorted(found, key=lambda span: span[1])
 
 
+def is_covered(start: int, end: int, spans: list[tuple[int, int]]) -> bool:
+    """Whether the sorted spans together cover everything from ``start`` to ``end``."""
+    for a, b in spans:
+        if a > start or start >= end:
+            break
+        start = max(start, b)
+    return start >= end
+
+
 def text_secrets(text: str) -> list[Span]:
     """All spans ``(kind, start, end)`` in code points, by start and then by kind.
 
-    A literal's span is left out where a pattern's span covers any of it.
+    A literal's span is left out where spans of patterns cover all of it.
     """
     low = text.lower()
     spans = []
@@ -91,7 +100,8 @@ def text_secrets(text: str) -> list[Span]:
         spans += [("access", *x.span()) for x in ACCESS.finditer(text)]
     spans += [("hex", *x.span()) for x in HEX.finditer(text)]
     if ("=" in text or ":" in text) and any(hint in low for hint in HINTS):
-        spans += [x for x in assigned_secrets(text) if not any(x[1] < end and start < x[2] for _, start, end in spans)]
+        patterns = sorted((start, end) for _, start, end in spans)
+        spans += [x for x in assigned_secrets(text) if not is_covered(x[1], x[2], patterns)]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
