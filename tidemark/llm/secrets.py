@@ -26,6 +26,8 @@ SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.9, "credential": 0.9,
     "credentials": 0.9, "apikey": 1.0, "privatekey": 1.0, "accesskey": 0.9, "auth": 0.7, "key": 0.6,
 }
+# One of these is in every text with such a name, once all that can separate a name's words is taken out.
+SEPARATORS = re.compile(r"[^A-Za-z0-9]+")
 HINTS = ("passw", "passphr", "pwd", "secret", "token", "credential", "auth", "key")
 PLACEHOLDER = re.compile(r"example|changeme|placeholder|your|dummy|^(.)\1*$|^[<{$%]", re.IGNORECASE)
 
@@ -99,7 +101,8 @@ def text_secrets(text: str) -> list[Span]:
     if "AKIA" in text:
         spans += [("access", *x.span()) for x in ACCESS.finditer(text)]
     spans += [("hex", *x.span()) for x in HEX.finditer(text)]
-    if ("=" in text or ":" in text) and any(hint in low for hint in HINTS):
+    joined = SEPARATORS.sub("", text).lower() if "=" in text or ":" in text else ""
+    if any(hint in joined for hint in HINTS):
         patterns = sorted((start, end) for _, start, end in spans)
         spans += [x for x in assigned_secrets(text) if not is_covered(x[1], x[2], patterns)]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
