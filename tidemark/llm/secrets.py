@@ -29,7 +29,8 @@ SENSITIVE = {
 # One of these is in every text with such a name, once all that can separate a name's words is taken out.
 SEPARATORS = re.compile(r"[^A-Za-z0-9]+")
 HINTS = ("passw", "passphr", "pwd", "secret", "token", "credential", "auth", "key")
-PLACEHOLDER = re.compile(r"example|changeme|placeholder|your|dummy|^(.)\1*$|^[<{$%]", re.IGNORECASE)
+PLACEHOLDER = re.compile(r"example|changeme|placeholder|your|dummy", re.IGNORECASE)
+OVERLAP = len("placeholder") - 1
 
 NAME = r"[A-Za-z_][\w.-]*"
 PART = r""""[^"\n]*"|'[^'\n]*'|[^\s"'+,;(){}\[\]]+"""
@@ -47,12 +48,59 @@ def name_score(name: str) -> float:
     return max((SENSITIVE.get(word, 0.0) for word in [*words, *pairs]), default=0.0)
 
 
-def literal_score(literal: str) -> float:
-    """How much a literal looks drawn at random: 0 for words and placeholders, near 1 for long mixed ones."""
-    if len(literal) < 8 or PLACEHOLDER.search(literal) or not re.search(r"\d", literal) or re.search(r"\s", literal):
-        return 0.0
-    bits = -sum(k / len(literal) * math.log2(k / len(literal)) for k in Counter(literal).values())
-    return min(1.0, bits / 3.5)
+class Value:
+    """What a name stands for: a literal at its place, or several values joined.
+
+    A value's characters are counted once, from the counts of what it joins.  So a secret that is
+    built piece by piece takes time in line with the number of its pieces.
+    """
+
+    __slots__ = ("counts", "head", "literal", "parts", "placeholder", "start", "tail")
+
+    def __init__(self, literal: str = "", start: int = 0, parts: tuple[Value, ...] = ()):
+        self.literal, self.start, self.parts, self.counts = literal, start, parts, None
+
+    def count(self) -> None:
+        todo = [self]
+        while todo:
+            value = todo[-1]
+            missing = [part for part in value.parts if part.counts is None]
+            if missing:
+                todo += missing
+                continue
+            todo.pop()
+            if value.counts is None:
+                value.join()
+
+    def join(self) -> None:
+        """Counts, both ends and whether there is a placeholder's word, also one across the parts."""
+        text = self.literal
+        self.counts, self.placeholder = Counter(text), bool(PLACEHOLDER.search(text))
+        self.head, self.tail = text[:OVERLAP], text[-OVERLAP:]
+        for part in self.parts:
+            self.counts.update(part.counts)
+            self.placeholder |= part.placeholder or bool(PLACEHOLDER.search(self.tail + part.head))
+            self.head, self.tail = (self.head + part.head)[:OVERLAP], (self.tail + part.tail)[-OVERLAP:]
+
+    def score(self) -> float:
+        """How much it looks drawn at random: 0 for words and placeholders, near 1 for long mixed ones."""
+        self.count()
+        size = self.counts.total()
+        if size < 8 or self.placeholder or self.head[0] in "<{$%" or len({x.lower() for x in self.counts}) == 1:
+            return 0.0
+        if not any(x.isdecimal() for x in self.counts) or any(x.isspace() for x in self.counts):
+            return 0.0
+        return min(1.0, -sum(k / size * math.log2(k / size) for k in self.counts.values() if k / size) / 3.5)
+
+    def places(self) -> Iterator[tuple[int, int]]:
+        """Where its literals begin and end, without those of values that were asked before."""
+        todo = [self]
+        while todo:
+            value = todo.pop()
+            if value.literal:
+                yield value.start, value.start + len(value.literal)
+            todo += value.parts
+            value.parts = ()
 
 
 def assigned_secrets(text: str, least: float = 0.5) -> list[Span]:
@@ -62,21 +110,20 @@ def assigned_secrets(text: str, least: float = 0.5) -> list[Span]:
     literal, another name, or several joined by ``+``.  A name stands for the literals last assigned
     to it, so a secret that takes a detour over harmless names is found where it is written.
     """
-    known: dict[str, list[tuple[str, int]]] = {}
+    known: dict[str, Value] = {}
     found = set()
     for pair in PAIR.finditer(text):
-        literals: list[tuple[str, int]] = []
+        parts = []
         for part in PARTS.finditer(text, pair.start("value"), pair.end("value")):
             value, start = part[0], part.start()
             if value[0] in "\"'":
-                literals.append((value[1:-1], start + 1))
+                parts.append(Value(value[1:-1], start + 1))
             else:
-                literals += known.get(value, [(value, start)])
-        literals = literals[:64]  # of a name that is joined to itself over and over
-        known[pair["name"]] = literals
+                parts.append(known.get(value) or Value(value, start))
+        whole = known[pair["name"]] = parts[0] if len(parts) == 1 else Value(parts=tuple(parts))
         sure = name_score(pair["name"])
-        if sure and sure * literal_score("".join(x for x, _ in literals)) >= least:
-            found |= {("literal", start, start + len(x)) for x, start in literals if x}
+        if sure and sure * whole.score() >= least:
+            found |= {("literal", *place) for place in whole.places()}
     return sorted(found, key=lambda span: span[1])
 
 
