@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tidemark.llm.fingerprints import edit_likeness, likeness
+from tidemark.llm.fingerprints import edit_likeness, likeness, signatures
 
 
 def test_edits_and_neighbours(spark):
@@ -31,6 +31,13 @@ def test_edits_and_neighbours(spark):
     assert edit_likeness(odd).count() == 4 and edit_likeness(docs.limit(0)).count() == 0
 
 
+def test_texts_without_common_words_differ_after_their_beginning(spark):
+    start = "alpha bravo charlie delta foxtrot "
+    texts = [(start + " ".join(f"{kind}{i}" for i in range(1000, 1100)),) for kind in ("item", "part")]
+    one, other = (set(x[0]) for x in spark.createDataFrame(texts, "text string").select(signatures(F.col("text"))).collect())
+    assert min(len(one), len(other)) > 10 and len(one & other) < 5
+
+
 def test_likeness_stops_at_its_bound(spark):
     sets = spark.createDataFrame([([1, 2, 3], [2, 3, 4]), ([1], [1, 2, 3, 4])], "a array<int>, b array<int>")
     found = sets.select(likeness(F.col("a"), F.col("b")), likeness(F.col("a"), F.col("b"), 0.5)).collect()

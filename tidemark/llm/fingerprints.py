@@ -18,21 +18,25 @@ COMMON = (
 BETWEEN = " \t\n\x0b\f\r.,;:!?\"'()[]{}<>|*#$%&/\\=+-\x01"
 MARK = "\x01"
 MOST_RANGES = 10_000
+# One in so many different words starts a signature wherever it stands.
+STARTERS = 4
 
 
 def signatures(text: Column) -> Column:
     """Sorted different signatures of a text, as 32-bit numbers; at least one for every text.
 
     A signature is the chain of five words from the first content word after an anchor on, in which
-    all anchors count as the same word.  The beginning of the text counts as an anchor.  A text
-    without content words has one signature for all of it.
+    all anchors count as the same word.  The beginning of the text counts as an anchor.  Content words
+    whose hash falls in a fixed class start a chain, too, so that lists, tables and other texts
+    without common words have signatures all along.  A text without content words has one signature
+    for all of it.
     """
     plain = F.concat(F.lit(" "), F.translate(F.lower(text), BETWEEN, " " * len(BETWEEN)), F.lit(" "))
     anchor = rf" (?:\p{{L}}{{1,3}}|{'|'.join(COMMON)})(?= )"
     marked = F.concat(F.lit(MARK), F.regexp_replace(plain, anchor, f" {MARK}"))
 
     def chain(words: Column, word: Column, i: Column) -> Column:
-        starts = (i > 0) & (word != MARK) & (F.get(words, i - 1) == MARK)
+        starts = (i > 0) & (word != MARK) & ((F.get(words, i - 1) == MARK) | (F.pmod(F.hash(word), F.lit(STARTERS)) == 0))
         return F.when(starts, F.hash(word, *[F.get(words, i + k) for k in range(1, 5)]))
 
     chains = lambda words: F.array_distinct(F.array_compact(F.transform(words, lambda word, i: chain(words, word, i))))
