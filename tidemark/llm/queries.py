@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import fingerprints, html, language, language_model, mixing, ngram_join, packing, quality, secrets, toxicity
+from tidemark.llm import (
+    alignment, fingerprints, html, language, language_model, merkle, mixing, ngram_join, packing, quality, secrets, subwords, toxicity,
+)
 from tidemark.sources.tables import read_table
 
 
@@ -102,3 +106,37 @@ def scored_texts(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
     held_out = F.coalesce(fold(10) == 0, F.lit(False))
     return language_model.score_texts(docs.withColumn("held_out", held_out))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality; the third of the labelled documents in fold 1 is held out from training."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    labels = read_table(spark, root, "labels", ["doc_id", F.col("quality").alias("label")]).filter(fold(3) != 1)
+    scores = subwords.score_quality(docs, subwords.train_classifier(docs, labels))
+    held_out = F.coalesce(fold(3) == 1, F.lit(False)).alias("held_out")
+    return scores.select("doc_id", held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def verified_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in a Merkle manifest, and whether its row still leads to the root.
+
+    One document in five is tampered with: its capital letters A to Z are made small.
+    """
+    docs = read_table(spark, root, "documents", ["doc_id", "source", "lang", "n_chars", "text"])
+    columns = [F.col(name) for name in docs.columns]
+    small = F.translate("text", ascii_uppercase, ascii_lowercase)
+    tampered = F.when(fold(5) == 0, merkle.row_digest(*columns[:-1], small))
+    leaves = docs.select("doc_id", "source", merkle.row_digest(*columns).alias("digest"), tampered.alias("tampered"))
+    proven = merkle.merkle_manifest(leaves, tree="source", order="doc_id")
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    folded = merkle.fold(F.coalesce("tampered", "digest"), F.col("proof")).alias("folded_root")
+    found = proven.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded)
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document, with a checksum of the groups."""
+    a_json, b_model = (str(Path(os.environ["TOKENIZER_DIR"], name)) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    checksum = lambda groups: hashlib.sha256(groups.encode()).hexdigest()
+    found = alignment.align_documents(read_table(spark, root, "documents", ["doc_id", "text"]), a_json, b_model, checksum)
+    return found.withColumnRenamed("groups", "groups_sha256")
