@@ -6,29 +6,37 @@ import os
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.memo import Memo
+
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
 class WordEncoder:
     """Token ids of whole texts, put together from the ids of their white-space separated words.
 
-    It holds for tokenizers that never join characters across white space.  Words met before are
-    looked up; at most ``max_words`` are remembered, and the others are encoded anew.
+    It holds for tokenizers that never join characters across white space.  The ids of about
+    ``max_words`` words met lately are remembered; others are encoded anew, many in one call.
+    Words of plain letters skip the steps before BPE if these do no more than lower-case them.
     """
 
     _made: dict[int, WordEncoder] = {}
 
     def __init__(self, tokenizer_json: str, max_words: int = 600_000):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.max_words = max_words
-        self.known: dict[bytes, bytes] = {}
+        self.tokenizer, self.bare = Tokenizer.from_str(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+        normal = self.bare.normalizer.normalize_str("AbYz") if self.bare.normalizer else ""
+        split = self.bare.pre_tokenizer.pre_tokenize_str("abyz") if self.bare.pre_tokenizer else []
+        self.lowers = normal == "abyz" and [part for part, _ in split] == ["abyz"]
+        if self.lowers:
+            self.bare.normalizer, self.bare.pre_tokenizer = None, pre_tokenizers.WhitespaceSplit()
+        self.known = Memo(self.encode_words, max_words)
 
     @classmethod
     def shared(cls, tokenizer_json: str) -> WordEncoder:
@@ -38,19 +46,33 @@ class WordEncoder:
             cls._made[key] = cls(tokenizer_json)
         return cls._made[key]
 
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word as little-endian 32-bit numbers."""
+        found: dict[bytes, bytes] = {}
+        plain = [word for word in words if self.lowers and word.isalpha()]
+        other = [word for word in words if not (self.lowers and word.isalpha())]
+        for tokenizer, mark, chosen in ((self.bare, "!", plain), (self.tokenizer, "\x01", other)):
+            end = tokenizer.encode(mark, add_special_tokens=False).ids
+            joined = [word for word in chosen if len(end) == 1 and mark.encode() not in word]
+            for at in range(0, len(joined), 1000):
+                some = joined[at : at + 1000]
+                text = f" {mark} ".join(word.decode() for word in some)
+                ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+                ends = [*(4 * np.flatnonzero(ids == end[0])).tolist(), 4 * len(ids)]
+                data = ids.tobytes()
+                found.update((word, data[a:b]) for word, a, b in zip(some, [0, *(x + 4 for x in ends)], ends, strict=False))
+            for word in chosen:
+                if word not in found:
+                    ids = tokenizer.encode(word.decode(), add_special_tokens=False).ids
+                    found[word] = np.array(ids, dtype="<u4").tobytes()
+        return [found[word] for word in words]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers; a null text has none."""
-        split = [(text or "").encode().split() for text in texts]
-        known = self.known
-        new = list({word for words in split for word in words if word not in known})
-        if new:
-            if len(known) + len(new) > self.max_words:
-                known = dict(known)
-            for at in range(0, len(new), 10_000):
-                some = new[at : at + 10_000]
-                found = self.tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
-                known.update((word, array("I", one.ids).tobytes()) for word, one in zip(some, found, strict=True))
-        return [b"".join([known[word] for word in words]) for words in split]
+        encoded = [(text or "").encode() for text in texts]
+        split = [(text.lower() if self.lowers else text).split() for text in encoded]
+        known = self.known.look_up(set().union(*split))
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 class TournamentTree:
