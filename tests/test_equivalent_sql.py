@@ -22,6 +22,12 @@ CASES = [
     ("hot_words", text.hot_words, text.HOT_WORDS_SQL),
     ("signal_transitions", market.signal_transitions, market.SIGNAL_TRANSITIONS_SQL),
     ("signal_log", market.signal_log, market.SIGNAL_LOG_SQL),
+    ("signal_trades", market.signal_trades, market.SIGNAL_TRADES_SQL),
+    ("ingest_audit", market.ingest_audit, market.INGEST_AUDIT_SQL),
+    ("hourly_limit_hits", market.hourly_limit_hits, market.HOURLY_LIMIT_HITS_SQL),
+    ("related_products", sessions.related_products_job, sessions.RELATED_PRODUCTS_SQL),
+    ("session_funnel", sessions.session_funnel, sessions.SESSION_FUNNEL_SQL),
+    ("user_retention", sessions.user_retention_job, sessions.USER_RETENTION_SQL),
 ]
 
 

@@ -32,7 +32,7 @@ def enrich_instruments(rows: DataFrame, instruments: DataFrame) -> DataFrame:
     """Add ``stock_name`` (null for unknown codes, rows kept) and ``short_code`` (text before the last dot).
 
     The dimension has one row per listed stock.  Adaptive execution measures it at run time and
-    broadcasts it when small; pass a frame from ``broadcast_if_small`` to decide up front.
+    broadcasts it when small.
     """
     dim = instruments.select("stock_code", "stock_name")
     return rows.join(dim, "stock_code", "left").select(
@@ -101,6 +101,14 @@ def limit_hits(quotes: DataFrame) -> DataFrame:
     ).where(J.keep_if(F.col("inc_drop_stop").isNotNull()))
 
 
+def hourly_limit_hits(hits: DataFrame) -> DataFrame:
+    """Upper and lower limit hits per UTC hour and exchange, the text after the last dot of the stock code."""
+    exchange = F.substring_index("stock_code", ".", -1).alias("exchange")
+    return hits.groupBy(F.date_trunc("hour", "ts").alias("hour"), exchange).agg(
+        F.count_if(F.col("inc_drop_stop") == 1).alias("up_hits"), F.count_if(F.col("inc_drop_stop") == 0).alias("down_hits")
+    )
+
+
 def first_hits(hits: DataFrame) -> DataFrame:
     """Each stock's first hit in (ts, partition, offset) order; a map-side-combined grouped min."""
     order = F.struct("ts", "msg_partition", "msg_offset", "inc_drop_stop", "percent_now")

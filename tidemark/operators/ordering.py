@@ -27,3 +27,21 @@ def previous_in_order(df: DataFrame, key: str, order: list[str], value: str, chu
     )
     joined = rows.join(carry, [key, "_chunk"], "inner")
     return joined.withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop("_chunk", "_carry")
+
+
+def latest_in_order(df: DataFrame, key: str, order: list[str], value: str, chunk_seconds: int = 3600,
+                    out: str = "latest") -> DataFrame:
+    """Add ``out``: the last ``value`` that is not null up to and including the row, per ``key`` in ``order``.
+
+    The time ``order[0]`` cuts each key into chunks, as in ``previous_in_order``; a chunk starts with
+    the last value of those before it.
+    """
+    chunk = F.floor(F.unix_micros(F.col(order[0])) / F.lit(chunk_seconds * 1_000_000)).alias("_chunk")
+    rows = df.select("*", chunk)
+    within = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn(out, F.last(value, ignorenulls=True).over(within))
+    held = F.max(F.when(F.col(value).isNotNull(), F.struct(*order, value)))[value]
+    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    last = rows.groupBy(key, "_chunk").agg(held.alias("_held"))
+    carry = last.select(key, "_chunk", F.last("_held", ignorenulls=True).over(before).alias("_carry"))
+    return rows.join(carry, [key, "_chunk"]).withColumn(out, F.coalesce(out, "_carry")).drop("_chunk", "_carry")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import alerts as A
 from tidemark.operators import decode as D
+from tidemark.operators import audit, trades
 from tidemark.operators import outputs as O
 from tidemark.operators import signals as S
 from tidemark.sources.tables import read_table
@@ -166,6 +167,18 @@ def sliding_rows(spark: SparkSession, root: str) -> DataFrame:
     return S.sliding_rows(decode_signals(spark, root), "120 seconds", "60 seconds")
 
 
+def signal_trades(spark: SparkSession, root: str) -> DataFrame:
+    return trades.signal_trades(signal_transitions(spark, root), decode_quotes(spark, root))
+
+
+def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audit.ingest_audit(read_table(spark, root, "market_msgs", ["topic", "partition", "offset", "ts"]))
+
+
+def hourly_limit_hits(spark: SparkSession, root: str) -> DataFrame:
+    return A.hourly_limit_hits(A.limit_hits(decode_quotes(spark, root)))
+
+
 # Equivalent SQL (DuckDB dialect) over the raw ``market_msgs`` table: signal decoding and transitions.
 SIGNALS_CTE = """
 msgs AS (SELECT DISTINCT ON (partition, "offset") * FROM market_msgs WHERE topic = 'wodeSignal'),
@@ -195,3 +208,61 @@ FROM ordered WHERE 10 * previous + signal IN (13, 23, 31, 41)"""
 
 SIGNAL_LOG_SQL = "WITH " + SIGNALS_CTE + """
 SELECT msg_partition, msg_offset, stock_code, signal AS wd_signal, epoch_us(ts) // 1000 AS sys_create_time FROM signals"""
+
+QUOTES_CTE = """
+quote_msgs AS (
+  SELECT DISTINCT ON (partition, "offset") partition, "offset", ts, value::JSON AS j FROM market_msgs
+  WHERE topic = 'incDownStopNew' AND json_valid(value) AND json_type(value::JSON) = 'OBJECT'
+),
+quotes AS (
+  SELECT partition AS msg_partition, "offset" AS msg_offset, j->>'$.stockCode' AS stock_code,
+         try_cast(j->>'$.stockPriceClose' AS DOUBLE) AS close, ts
+  FROM quote_msgs
+  WHERE json_type(j->'$.stockCode') = 'VARCHAR' AND contains(j->>'$.stockCode', '.')
+    AND isfinite(try_cast(j->>'$.stockPriceClose' AS DOUBLE)) AND isfinite(try_cast(j->>'$.stockPriceHigh' AS DOUBLE))
+    AND isfinite(try_cast(j->>'$.stockPriceLow' AS DOUBLE)) AND isfinite(try_cast(j->>'$.stockPriceYesterday' AS DOUBLE))
+)"""
+
+SIGNAL_TRADES_SQL = "WITH " + SIGNALS_CTE + "," + QUOTES_CTE + """,
+ordered AS (
+  SELECT *, lag(signal) OVER (PARTITION BY stock_code ORDER BY ts, msg_partition, msg_offset) AS previous FROM signals
+),
+sides AS (
+  SELECT msg_partition, msg_offset, stock_code, ts, signal = 3 AS buys FROM ordered WHERE 10 * previous + signal IN (13, 23, 31, 41)
+),
+turns AS (
+  SELECT * FROM (SELECT *, lag(buys, 1, false) OVER (PARTITION BY stock_code ORDER BY ts, msg_partition, msg_offset) AS before FROM sides)
+  WHERE buys != before
+),
+pairs AS (
+  SELECT *, lead(ts) OVER (PARTITION BY stock_code ORDER BY ts, msg_partition, msg_offset) AS sell_ts FROM turns
+),
+priced AS (
+  SELECT msg_partition, msg_offset, stock_code, ts AS buy_ts, sell_ts,
+    (SELECT arg_max(close, (q.ts, q.msg_partition, q.msg_offset)) FROM quotes q WHERE q.stock_code = p.stock_code AND q.ts <= p.ts) AS buy_price,
+    (SELECT arg_max(close, (q.ts, q.msg_partition, q.msg_offset)) FROM quotes q WHERE q.stock_code = p.stock_code AND q.ts <= p.sell_ts) AS sell_price
+  FROM pairs p WHERE buys
+)
+SELECT *, (sell_price - buy_price) / nullif(buy_price, 0) * 100 AS return_percent FROM priced"""
+
+INGEST_AUDIT_SQL = """
+WITH messages AS (SELECT topic, partition, "offset", count(*) AS rows, max(ts) AS ts FROM market_msgs GROUP BY ALL),
+timed AS (
+  SELECT *, epoch_us(max(ts) OVER (PARTITION BY topic, partition ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+            - epoch_us(ts) AS behind
+  FROM messages
+)
+SELECT topic, partition, count(*) AS messages, sum(rows) - count(*) AS copies, min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(*) AS missing, count(*) FILTER (WHERE behind > 0) AS late,
+       greatest(coalesce(max(behind), 0), 0) // 1000 AS max_late_ms
+FROM timed GROUP BY topic, partition"""
+
+HOURLY_LIMIT_HITS_SQL = "WITH " + QUOTES_CTE + """,
+hits AS (
+  SELECT date_trunc('hour', ts) AS hour, string_split(j->>'$.stockCode', '.')[-1] AS exchange,
+         try_cast(j->>'$.stockPriceClose' AS DOUBLE) >= try_cast(j->>'$.stockPriceHigh' AS DOUBLE) AS up,
+         try_cast(j->>'$.stockPriceClose' AS DOUBLE) <= try_cast(j->>'$.stockPriceLow' AS DOUBLE) AS down
+  FROM quote_msgs SEMI JOIN quotes ON msg_partition = partition AND msg_offset = "offset"
+)
+SELECT hour, exchange, count(*) FILTER (WHERE up) AS up_hits, count(*) FILTER (WHERE NOT up) AS down_hits
+FROM hits WHERE up OR down GROUP BY ALL"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import sessions as S
+from tidemark.operators import shop
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import SCHEMAS, read_table
 
@@ -56,6 +57,18 @@ def page_conversion(spark: SparkSession, root: str, flow: list[int] | None = Non
     return S.page_conversion(actions(spark, root), flow)
 
 
+def related_products_job(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return shop.related_products(actions(spark, root), k)
+
+
+def session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return shop.session_funnel(actions(spark, root))
+
+
+def user_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    return shop.user_retention(actions(spark, root))
+
+
 def session_report_job(spark: SparkSession, root: str, out_dir: str | None = None, k: int = 10, n: int = 1000,
                        seed: int = 0) -> DataFrame:
     """Run the session analysis over the whole click log of ``root``; see ``write_session_reports``."""
@@ -82,10 +95,10 @@ def write_session_reports(spark: SparkSession, raw_actions: DataFrame, out_dir:
     sampled = S.session_random_extract(sessions, n, seed)
     sampled.write.mode("overwrite").parquet(f"{base}/session_random_extract")
     top = S.top_categories(acts, k)
-    top.drop("rank").coalesce(1).write.mode("overwrite").parquet(f"{base}/top10_category")
+    top.coalesce(1).write.mode("overwrite").parquet(f"{base}/top10_category")
     top = spark.read.parquet(f"{base}/top10_category")
     top_sessions = S.top_category_sessions(acts, top, k)
-    top_sessions.drop("rank").write.mode("overwrite").parquet(f"{base}/top10_category_session")
+    top_sessions.write.mode("overwrite").parquet(f"{base}/top10_category_session")
     S.session_detail(
         acts,
         spark.read.parquet(f"{base}/session_random_extract"),
@@ -197,3 +210,38 @@ moves AS (SELECT from_page, to_page, count(*) AS moves FROM steps WHERE to_page
 SELECT p.from_page, p.to_page, coalesce(v.visits, 0) AS visits, coalesce(m.moves, 0) AS moves,
        coalesce(m.moves, 0) / nullif(coalesce(v.visits, 0), 0) AS rate
 FROM pairs p LEFT JOIN visits v USING (from_page) LEFT JOIN moves m USING (from_page, to_page)"""
+
+RELATED_PRODUCTS_SQL = """
+WITH bought AS (
+  SELECT DISTINCT session_id, product_id FROM (
+    SELECT session_id, try_cast(trim(unnest(string_split(nullif(pay_product_ids, ''), ','))) AS BIGINT) AS product_id FROM action_log
+  ) WHERE product_id IS NOT NULL
+),
+buyers AS (SELECT product_id, count(*) AS buyers FROM bought GROUP BY product_id),
+counts AS (
+  SELECT a.product_id, b.product_id AS related_id, count(*) AS sessions
+  FROM bought a JOIN bought b ON a.session_id = b.session_id AND a.product_id != b.product_id GROUP BY ALL
+)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY sessions DESC, related_id) AS rank, related_id, sessions,
+       sessions / buyers AS share
+FROM counts JOIN buyers USING (product_id) QUALIFY rank <= 5"""
+
+SESSION_FUNNEL_SQL = "WITH " + NORMALIZED_ACTIONS_CTE + """,
+histories AS (
+  SELECT session_id, coalesce(string_agg(kind, ' ' ORDER BY action_time, action_id) FILTER (WHERE action_time IS NOT NULL), '') AS kinds
+  FROM actions GROUP BY session_id
+),
+stages AS (
+  SELECT * FROM (VALUES (1, 'search', 'search'), (2, 'click', 'search.*click'), (3, 'order', 'search.*click.*order'),
+                        (4, 'pay', 'search.*click.*order.*pay')) t(step, stage, pattern)
+)
+SELECT step, stage, count(*) FILTER (WHERE regexp_matches(kinds, pattern)) AS sessions,
+       count(*) FILTER (WHERE regexp_matches(kinds, pattern)) / count(*) AS share
+FROM stages CROSS JOIN histories GROUP BY step, stage"""
+
+USER_RETENTION_SQL = "WITH " + NORMALIZED_ACTIONS_CTE + """,
+days AS (SELECT DISTINCT user_id, action_time::DATE AS day FROM actions WHERE action_time IS NOT NULL),
+cohorts AS (SELECT user_id, day, min(day) OVER (PARTITION BY user_id) AS cohort_day FROM days),
+sizes AS (SELECT cohort_day, count(DISTINCT user_id) AS users FROM cohorts GROUP BY cohort_day)
+SELECT cohort_day, day - cohort_day AS days_after, users, count(*) AS active, count(*) / users AS retention
+FROM cohorts JOIN sizes USING (cohort_day) GROUP BY cohort_day, days_after, users"""

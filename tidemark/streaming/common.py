@@ -23,30 +23,36 @@ def record_stream(spark: SparkSession, source: str, table: str, glob: str | None
     return reader.parquet(source)
 
 
-def topic_stream(spark: SparkSession, source: str, topics: list[str] | None, lateness: str = "5 minutes",
-                 glob: str | None = None, max_files_per_trigger: int | None = None,
-                 max_offsets_per_trigger: int | None = None, brokers: str | None = None) -> DataFrame:
-    """Broker records ``topic, partition, offset, key, value, ts`` with an event-time watermark.
-
-    With ``brokers`` the records come from Kafka (``maxOffsetsPerTrigger`` caps a batch); otherwise
-    from parquet files of landed records in ``source``.  The watermark is set before the topic
-    filter, so every record of the log moves event time forward.
+def topic_records(spark: SparkSession, source: str, glob: str | None = None, max_files_per_trigger: int | None = None,
+                  max_offsets_per_trigger: int | None = None, brokers: str | None = None, topics: list[str] | None = None,
+                  starting: str = "earliest") -> DataFrame:
+    """Broker records ``topic, partition, offset, key, value, ts``, of all topics or the named ones.
+
+    With ``brokers`` the records come from Kafka, from ``starting`` on (``earliest``, ``latest`` or JSON
+    offsets) and at most ``max_offsets_per_trigger`` in a batch; partitions that appear later are read
+    from their first offset.  Otherwise they come from parquet files of landed records in ``source``.
     """
     if brokers:
-        reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
-                  .option("subscribe", ",".join(topics or [])).option("startingOffsets", "earliest"))
+        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers).option("startingOffsets", starting)
+        reader = reader.option("subscribe", ",".join(topics)) if topics else reader.option("subscribePattern", ".*")
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
-        raw = reader.load().select(
+        return reader.load().select(
             "topic", "partition", "offset", F.col("key").cast("string").alias("key"),
             F.col("value").cast("string").alias("value"), F.col("timestamp").alias("ts"),
         )
-    else:
-        raw = record_stream(spark, source, "market_msgs", glob, max_files_per_trigger)
-    watermarked = raw.withWatermark("ts", lateness)
-    if topics:
-        watermarked = watermarked.where(after_watermark(F.col("topic").isin(*[t.strip() for t in topics])))
-    return watermarked
+    records = record_stream(spark, source, "market_msgs", glob, max_files_per_trigger)
+    return records.where(F.col("topic").isin(*topics)) if topics else records
+
+
+def topic_stream(spark: SparkSession, source: str, topics: list[str], lateness: str = "5 minutes", glob: str | None = None,
+                 max_files_per_trigger: int | None = None, brokers: str | None = None) -> DataFrame:
+    """Records of ``topics`` with an event-time watermark, for state that waits until a time is over.
+
+    The watermark is set before the topic filter, so every landed record moves event time forward.
+    """
+    raw = topic_records(spark, source, glob, max_files_per_trigger, brokers=brokers, topics=topics if brokers else None)
+    return raw.withWatermark("ts", lateness).where(after_watermark(F.col("topic").isin(*topics)))
 
 
 def after_watermark(predicate):

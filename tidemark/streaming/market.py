@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.operators import alerts as A
+from tidemark.operators import board as B
 from tidemark.operators import decode as D
 from tidemark.operators import outputs as O
-from tidemark.operators.joins import broadcast_if_small
 from tidemark.sources.tables import read_table
-from tidemark.streaming.common import read_batches, run_to_end, topic_stream, write_batch
+from tidemark.streaming.common import read_batches, record_stream, run_to_end, topic_records, topic_stream, write_batch
+from tidemark.streaming.kept import KeptTable, once_each
 
 ENVELOPE_SCHEMA = "topic string, partition int, offset bigint, key string, value string, ts timestamp"
-KEY = ["partition", "offset"]
 
 
 def _dimensions(spark: SparkSession, tables_root: str, out_dir: str) -> dict[str, DataFrame]:
@@ -31,9 +31,8 @@ def _dimensions(spark: SparkSession, tables_root: str, out_dir: str) -> dict[str
     A.load_instruments(read_table(spark, tables_root, "instrument_feed")).write.mode("overwrite").parquet(
         f"{out_dir}/instruments"
     )
-    # Read once per micro-batch, so the size check runs once per run and the join never shuffles.
     return {
-        "instruments": broadcast_if_small(spark.read.parquet(f"{out_dir}/instruments"), 2_000_000),
+        "instruments": spark.read.parquet(f"{out_dir}/instruments"),
         "subscriptions": read_table(spark, tables_root, "subscriptions"),
         "watchlist": read_table(spark, tables_root, "watchlist"),
         "devices": read_table(spark, tables_root, "devices"),
@@ -41,41 +40,45 @@ def _dimensions(spark: SparkSession, tables_root: str, out_dir: str) -> dict[str
 
 
 def read_topic(spark: SparkSession, source: str, out_dir: str, topics: str = "stockPrice,stockPercent",
-               glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+               glob: str | None = None, max_files_per_trigger: int | None = None, brokers: str | None = None,
+               starting: str = "earliest") -> DataFrame:
     """Land the records of a comma-separated topic list, one per (topic, partition, offset)."""
     wanted = [t.strip() for t in topics.split(",") if t.strip()]
-    env = topic_stream(spark, source, wanted, glob=glob, max_files_per_trigger=max_files_per_trigger)
-    unique = env.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    run_to_end(unique, f"{out_dir}/_checkpoint", sink="parquet", sink_options={"path": f"{out_dir}/records"})
-    return spark.read.parquet(f"{out_dir}/records")
+    records = topic_records(spark, source, glob, max_files_per_trigger, brokers=brokers, topics=wanted, starting=starting)
+    path = f"{out_dir}/records"
+    land = once_each(spark, f"{out_dir}/_read", lambda b, i: write_batch(b, path, i))
+    run_to_end(records, f"{out_dir}/_checkpoint", land)
+    return read_batches(spark, path, ENVELOPE_SCHEMA).drop("batch_id")
 
 
 def market_ingest_job(spark: SparkSession, source: str, out_dir: str, max_rows: int = 6000,
                       glob: str | None = None, max_files_per_trigger: int | None = None,
-                      brokers: str | None = None, topics: list[str] | None = None) -> DataFrame:
-    """Land the broker log in a table, capped at ``max_rows`` records per trigger on Kafka.
+                      brokers: str | None = None, topics: list[str] | None = None, starting: str = "earliest") -> DataFrame:
+    """Land the broker log in a table, at most ``max_rows`` records per trigger, each once and unchanged.
 
-    Redelivered copies share (topic, partition, offset) and event time, so de-duplication within
-    the watermark stores each record once.  The file sink commits through its own log, so a
-    restart from the checkpoint neither loses nor repeats records.  Values are stored unchanged.
+    Landed files may hold any number of records, so they are first dealt to files of at most
+    ``max_rows``, of which a trigger takes one.
     """
-    env = topic_stream(spark, source, topics, glob=glob, max_files_per_trigger=max_files_per_trigger,
-                       max_offsets_per_trigger=max_rows, brokers=brokers)
-    unique = env.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    if not topics:
-        unique = unique.where(F.col("partition") >= 0)
-    run_to_end(unique, f"{out_dir}/_checkpoint", sink="parquet", sink_options={"path": f"{out_dir}/landing"})
-    return spark.read.parquet(f"{out_dir}/landing")
+    if brokers:
+        records = topic_records(spark, source, max_offsets_per_trigger=max_rows, brokers=brokers, topics=topics, starting=starting)
+    else:
+        landed = topic_records(spark, source, glob, max_files_per_trigger, topics=topics)
+        run_to_end(landed, f"{out_dir}/_checkpoint_dealt", sink="parquet",
+                   sink_options={"path": f"{out_dir}/_dealt", "maxRecordsPerFile": str(max_rows)})
+        records = record_stream(spark, f"{out_dir}/_dealt", "market_msgs", max_files_per_trigger=1)
+    path = f"{out_dir}/landing"
+    land = once_each(spark, f"{out_dir}/_read", lambda b, i: write_batch(b, path, i))
+    run_to_end(records, f"{out_dir}/_checkpoint", land)
+    return read_batches(spark, path, ENVELOPE_SCHEMA).drop("batch_id")
 
 
 def append_table(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, brokers: str | None = None) -> DataFrame:
     """Append the signal log of every batch to a table, each message once."""
-    env = topic_stream(spark, source, [D.SIGNAL_TOPIC], glob=glob, max_files_per_trigger=max_files_per_trigger)
-    unique = env.dropDuplicatesWithinWatermark(KEY)
+    records = topic_records(spark, source, glob, max_files_per_trigger, brokers=brokers, topics=[D.SIGNAL_TOPIC])
     path = f"{out_dir}/wd_signal_log"
-    run_to_end(unique, f"{out_dir}/_checkpoint",
-               lambda b, i: write_batch(O.signal_log(D.decode_signals(b)), path, i))
+    log = once_each(spark, f"{out_dir}/_read", lambda b, i: write_batch(O.signal_log(D.decode_signals(b)), path, i))
+    run_to_end(records, f"{out_dir}/_checkpoint", log)
     return read_batches(spark, path, "msg_partition int, msg_offset bigint, stock_code string, wd_signal int, "
                                      "sys_create_time bigint").drop("batch_id")
 
@@ -90,23 +93,22 @@ def compact_subscriptions(spark: SparkSession, out_dir: str, subscriptions: Data
 
 
 def threshold_alert_job(spark: SparkSession, source: str, tables_root: str, out_dir: str, kind: str = "price",
-                        lateness: str = "5 minutes", glob: str | None = None,
-                        max_files_per_trigger: int | None = None, brokers: str | None = None) -> DataFrame:
+                        glob: str | None = None, max_files_per_trigger: int | None = None,
+                        brokers: str | None = None) -> DataFrame:
     """Price (``kind='price'``) or percent alert service.
 
     Per batch: log every message, set failed elements aside with their reason, alert candidates
     that reached their threshold on listed stocks, log the alerts, write push payloads for users
-    with a device, and record the fired subscriptions.  A candidate sent twice alerts twice.
+    with a device, and record the fired subscriptions.  A candidate sent twice alerts twice; copies of a
+    message count once, and messages may come late by any time.
     """
     topic = D.CANDIDATE_FIELDS[kind][0]
     dims = _dimensions(spark, tables_root, out_dir)
-    env = topic_stream(spark, source, [topic], lateness, glob, max_files_per_trigger, brokers=brokers)
-    unique = env.dropDuplicatesWithinWatermark(KEY)
+    records = topic_records(spark, source, glob, max_files_per_trigger, brokers=brokers, topics=[topic])
     value_name = "price_now" if kind == "price" else "percent_now"
     select_alerts = A.price_alerts if kind == "price" else A.percent_alerts
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         write_batch(O.receive_log(batch), f"{out_dir}/receive_log", batch_id)
         checked = D.checked_candidates(batch, kind).persist()
         write_batch(O.error_log(checked, dims["instruments"]), f"{out_dir}/error_log", batch_id)
@@ -128,9 +130,8 @@ def threshold_alert_job(spark: SparkSession, source: str, tables_root: str, out_
         write_batch(alerts.select("kind", "stock_code", "user_id").distinct(), f"{out_dir}/fired", batch_id)
         alerts.unpersist()
         checked.unpersist()
-        batch.unpersist()
 
-    run_to_end(unique, f"{out_dir}/_checkpoint", on_batch)
+    run_to_end(records, f"{out_dir}/_checkpoint", once_each(spark, f"{out_dir}/_read", on_batch))
     compact_subscriptions(spark, out_dir, dims["subscriptions"], dims["watchlist"])
     return read_batches(spark, f"{out_dir}/alerts", "msg_partition int, msg_offset bigint, element int, "
                         f"stock_code string, user_id bigint, kind string, {value_name} double, threshold double, "
@@ -145,6 +146,44 @@ def percent_alert_job(spark: SparkSession, source: str, tables_root: str, out_di
     return threshold_alert_job(spark, source, tables_root, out_dir, "percent", **kw)
 
 
+ONCE_SCHEMA = ("kind string, stock_code string, user_id bigint, msg_partition int, msg_offset bigint, element int, "
+               "observed double, threshold double, ts timestamp")
+
+
+def alert_once_job(spark: SparkSession, source: str, tables_root: str, out_dir: str, glob: str | None = None,
+                   max_files_per_trigger: int | None = None, brokers: str | None = None) -> DataFrame:
+    """Alert each price and percent subscription once, by its earliest alert on a listed stock.
+
+    The table of alerts is kept across batches.  An alert that comes late, but is earlier by message
+    time, takes the place of the one held; copies and later repeats change nothing.
+    """
+    instruments = _dimensions(spark, tables_root, out_dir)["instruments"]
+    alerts = KeptTable(spark, f"{out_dir}/alerts", ONCE_SCHEMA, A.alert_once)
+    records = topic_records(spark, source, glob, max_files_per_trigger, brokers=brokers, topics=[D.PRICE_TOPIC, D.PERCENT_TOPIC])
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        reached = A.price_alerts(D.decode_candidates(batch, "price")).unionByName(A.percent_alerts(D.decode_candidates(batch, "percent")))
+        alerts.update(batch_id, A.alert_once(A.known_stocks(reached, instruments)))
+
+    run_to_end(records, f"{out_dir}/_checkpoint", on_batch)
+    return alerts.latest()
+
+
+def market_snapshot_job(spark: SparkSession, source: str, tables_root: str, out_dir: str, glob: str | None = None,
+                        max_files_per_trigger: int | None = None, brokers: str | None = None) -> DataFrame:
+    """A live board with each listed stock's latest price, percent change, signal and indicator value.
+
+    Every field is held with the time of its message, and only a later message replaces it.  So
+    the board does not depend on how messages are batched, delayed or repeated.
+    """
+    instruments = _dimensions(spark, tables_root, out_dir)["instruments"]
+    board = KeptTable(spark, f"{out_dir}/latest", B.LATEST_SCHEMA, B.latest_fields)
+    topics = [D.QUOTE_TOPIC, D.SIGNAL_TOPIC, D.INDICATOR_TOPIC]
+    records = topic_records(spark, source, glob, max_files_per_trigger, brokers=brokers, topics=topics)
+    run_to_end(records, f"{out_dir}/_checkpoint", lambda b, i: board.update(i, B.latest_fields(B.board_messages(b))))
+    return B.market_board(board.latest(), instruments)
+
+
 # ---------------------------------------------------------------- ordered per-stock state
 
 FIRST_HIT_SCHEMA = ("stock_code string, inc_drop_stop int, percent_now decimal(18,2), ts timestamp, "
@@ -194,17 +233,16 @@ def limit_alert_job(spark: SparkSession, source: str, tables_root: str, out_dir:
     """
     dims = _dimensions(spark, tables_root, out_dir)
     env = topic_stream(spark, source, [D.QUOTE_TOPIC], lateness, glob, max_files_per_trigger, brokers=brokers)
+    records = topic_records(spark, source, glob, max_files_per_trigger, brokers=brokers, topics=[D.QUOTE_TOPIC])
 
     def on_logs(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(KEY).persist()
         write_batch(O.receive_log(batch), f"{out_dir}/receive_log", batch_id)
         checked = D.checked_quotes(batch).persist()
         write_batch(O.quote_log(checked.where(F.col("reason").isNull())), f"{out_dir}/quote_log", batch_id)
         write_batch(O.error_log(checked, dims["instruments"]), f"{out_dir}/error_log", batch_id)
         checked.unpersist()
-        batch.unpersist()
 
-    run_to_end(env, f"{out_dir}/_checkpoint_logs", on_logs)
+    run_to_end(records, f"{out_dir}/_checkpoint_logs", once_each(spark, f"{out_dir}/_read", on_logs))
 
     hits = A.limit_hits(D.decode_quotes(env, filter_topic=False))
     firsts = hits.groupBy("stock_code").applyInPandasWithState(
@@ -285,16 +323,15 @@ def signal_alert_job(spark: SparkSession, source: str, out_dir: str, lateness: s
     stock's state keeps its last emitted signal and the signals still within ``lateness``.
     """
     env = topic_stream(spark, source, [D.SIGNAL_TOPIC], lateness, glob, max_files_per_trigger, brokers=brokers)
+    records = topic_records(spark, source, glob, max_files_per_trigger, brokers=brokers, topics=[D.SIGNAL_TOPIC])
 
     def on_logs(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(KEY).persist()
         checked = D.checked_signals(batch).persist()
         write_batch(O.signal_log(checked.where(F.col("reason").isNull())), f"{out_dir}/wd_signal_log", batch_id)
         write_batch(O.error_log(checked, check_stock=False), f"{out_dir}/error_log", batch_id)
         checked.unpersist()
-        batch.unpersist()
 
-    run_to_end(env, f"{out_dir}/_checkpoint_logs", on_logs)
+    run_to_end(records, f"{out_dir}/_checkpoint_logs", once_each(spark, f"{out_dir}/_read", on_logs))
     transitions = D.decode_signals(env, filter_topic=False).groupBy("stock_code").applyInPandasWithState(
         _signal_transitions, TRANSITION_SCHEMA, SIGNAL_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
