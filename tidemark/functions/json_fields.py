@@ -16,6 +16,38 @@ def parse(col: Column | str) -> Column:
     return F.try_parse_json(col)
 
 
+def parse_object(col: Column | str) -> Column:
+    """VARIANT of a text that is one whole JSON object, else null.
+
+    The parser stops after the first value and ignores what follows.  So the text is parsed as the only
+    element of an array and as the only field of an object: nothing after it fits into both.
+    """
+    text = F.col(col) if isinstance(col, str) else col
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    doc = F.try_variant_get(named, "$.value", "variant")
+    alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    return F.when(alone & is_object(doc), doc)
+
+
+# An element of a JSON array as it is written; brackets may be nested four deep.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NESTED = r"(?!)"
+for _ in range(4):
+    _NESTED = rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING}|{_NESTED})*+[\]}}]'
+ELEMENT = rf'\G\s*({_STRING}|{_NESTED}|[^\[\]{{}}",\s]++)\s*(?:,|$)'
+
+
+def element_texts(array_text: Column, doc: Column) -> Column:
+    """The texts of an array's elements just as written; ``doc`` is the parsed array.
+
+    Deeper nested elements than the pattern knows come back as the parser prints them.
+    """
+    inner = F.regexp_extract(array_text, r"(?s)^\s*\[(.*)\]\s*$", 1)
+    written = F.regexp_extract_all(inner, F.lit(ELEMENT), F.lit(1))
+    return F.when(F.size(written) == F.size(doc), written).otherwise(F.transform(doc, lambda x: F.to_json(x)))
+
+
 def as_array(doc: Column) -> Column:
     """``array<variant>`` when the document is a JSON array, else null."""
     return F.try_variant_get(doc, "$", "array<variant>")

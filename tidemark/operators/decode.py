@@ -47,19 +47,19 @@ def _code_checks(code_value: Column) -> tuple[Column, Column]:
     return code_text, bad_code
 
 
-def _array_elements(envelope: DataFrame) -> DataFrame:
-    """Explode JSON-array messages into (element, e); non-arrays get one row with e null."""
+def _array_elements(envelope: DataFrame, texts: bool = False) -> DataFrame:
+    """Explode JSON-array messages into (element, e); non-arrays get one row with e null.
+
+    With ``texts`` each element also has its ``written`` text, cut out of the message once.
+    """
     doc = J.as_array(J.parse(F.col("value")))
-    return envelope.select(
+    elements = F.arrays_zip(doc.alias("e"), J.element_texts(F.col("value"), doc).alias("written")) if texts else doc
+    found = envelope.select(
         "topic", "partition", "offset", "key", "value", "ts",
-        F.posexplode_outer(doc).alias("element", "e"),
+        F.posexplode_outer(elements).alias("element", "found"),
         doc.isNull().alias("malformed"),
-    ).where(F.col("malformed") | F.col("e").isNotNull())
-
-
-def _element_text(value: str, element: str) -> Column:
-    """Text of one array element as it appears in the message (key order kept)."""
-    return F.get(F.from_json(F.col(value), "array<string>"), F.col(element))
+    ).where(F.col("malformed") | F.col("found").isNotNull())
+    return found.select("*", "found.*") if texts else found.withColumnRenamed("found", "e")
 
 
 def _of_topic(envelope: DataFrame, topic: str, filter_topic: bool) -> DataFrame:
@@ -68,10 +68,10 @@ def _of_topic(envelope: DataFrame, topic: str, filter_topic: bool) -> DataFrame:
     return envelope.where(F.col("topic") == F.lit(topic)) if filter_topic else envelope
 
 
-def checked_candidates(envelope: DataFrame, kind: str, filter_topic: bool = True) -> DataFrame:
-    """Every element of price (``kind='price'``) or percent messages with its values and reason."""
+def checked_candidates(envelope: DataFrame, kind: str, filter_topic: bool = True, content: bool = True) -> DataFrame:
+    """Every element of price (``kind='price'``) or percent messages with its values, reason and ``content`` as written."""
     topic, observed_name, threshold_name = CANDIDATE_FIELDS[kind]
-    rows = _array_elements(_of_topic(envelope, topic, filter_topic))
+    rows = _array_elements(_of_topic(envelope, topic, filter_topic), texts=content)
     e = F.col("e")
     code_v, user_v, state_v = J.field(e, "stockCode"), J.field(e, "userId"), J.field(e, "state")
     obs_v, thr_v = J.field(e, observed_name), J.field(e, threshold_name)
@@ -101,7 +101,7 @@ def checked_candidates(envelope: DataFrame, kind: str, filter_topic: bool = True
         threshold.alias("threshold"),
         "ts",
         reason.alias("reason"),
-        F.when(F.col("malformed"), F.col("value")).otherwise(_element_text("value", "element")).alias("content"),
+        *([F.when(F.col("malformed"), F.col("value")).otherwise(F.col("written")).alias("content")] if content else []),
     )
 
 
@@ -111,7 +111,7 @@ CANDIDATE_COLUMNS = ["msg_partition", "msg_offset", "element", "stock_code", "us
 
 def decode_candidates(envelope: DataFrame, kind: str, filter_topic: bool = True) -> DataFrame:
     """Typed price or percent candidates, one per valid array element (invalid ones are skipped)."""
-    return checked_candidates(envelope, kind, filter_topic).where(J.keep_if(F.col("reason").isNull())).select(*CANDIDATE_COLUMNS)
+    return checked_candidates(envelope, kind, filter_topic, content=False).where(J.keep_if(F.col("reason").isNull())).select(*CANDIDATE_COLUMNS)
 
 
 def checked_quotes(envelope: DataFrame, filter_topic: bool = True) -> DataFrame:

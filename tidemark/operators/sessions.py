@@ -205,13 +205,13 @@ def approx_session_sample(sessions: DataFrame, n: int = 1000, seed: int = 0) ->
 def session_detail(actions: DataFrame, *session_sets: DataFrame) -> DataFrame:
     """Every action of the sessions in ``session_sets`` (a session in several counts once).
 
-    The session sets are a sample of at most n sessions and k * k top sessions, so they are broadcast.
+    The planner broadcasts the sessions' ids where they turn out to be few.
     """
     ids = None
     for s in session_sets:
         part = s.select("session_id")
         ids = part if ids is None else ids.unionByName(part)
-    return actions.join(F.broadcast(ids.distinct()), "session_id", "left_semi").select(*DETAIL_COLUMNS)
+    return actions.join(ids.distinct(), "session_id", "left_semi").select(*DETAIL_COLUMNS)
 
 
 def page_conversion(actions: DataFrame, flow: list[int] | None = None) -> DataFrame:
@@ -228,14 +228,13 @@ def page_conversion(actions: DataFrame, flow: list[int] | None = None) -> DataFr
     timed = actions.where(F.col("action_time").isNotNull())
     w = Window.partitionBy("session_id").orderBy("action_time", "action_id")
     steps = timed.select(F.col("page_id").alias("from_page"), F.lead("page_id").over(w).alias("to_page"))
-    # Both counts are restricted to pages of the flow first, so each holds at most len(flow) rows.
-    visits = steps.join(pages, "from_page", "left_semi").groupBy("from_page").agg(F.count(F.lit(1)).alias("visits"))
-    moves = steps.join(F.broadcast(pairs), ["from_page", "to_page"], "left_semi").groupBy("from_page", "to_page").agg(
-        F.count(F.lit(1)).alias("moves")
-    )
-    out = pairs.join(visits, "from_page", "left").join(moves, ["from_page", "to_page"], "left")
+    # Steps are counted once: per page all of them, and those to each page of the flow.
+    counts = steps.join(pages, "from_page", "left_semi").groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("moves"))
+    wanted = F.when(F.col("to_page").isin(flow), F.struct("to_page", "moves"))
+    visits = counts.groupBy("from_page").agg(F.sum("moves").alias("visits"), F.map_from_entries(F.collect_list(wanted)).alias("to"))
+    out = pairs.join(visits, "from_page", "left")
     visits_c = F.coalesce("visits", F.lit(0)).cast("bigint")
-    moves_c = F.coalesce("moves", F.lit(0)).cast("bigint")
+    moves_c = F.coalesce(F.try_element_at("to", F.col("to_page")), F.lit(0)).cast("bigint")
     return out.select(
         "from_page", "to_page", visits_c.alias("visits"), moves_c.alias("moves"),
         F.try_divide(moves_c.cast("double"), visits_c).alias("rate"),

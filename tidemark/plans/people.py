@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import aggregates as G
 from tidemark.operators import people as P
+from tidemark.session import new_run_dir
 from tidemark.sources.files import read_delimited, read_json
 from tidemark.sources.tables import read_table
 
@@ -40,7 +41,14 @@ def people_sql_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def employees(spark: SparkSession, path: str) -> DataFrame:
-    return read_json(spark, path, "name string, salary bigint")
+    return read_json(spark, path, "name string, salary bigint")[0]
+
+
+def load_employees(spark: SparkSession, path: str, rejects: str | None = None) -> DataFrame:
+    """Employees of a JSON-lines file; its unreadable lines are written to ``rejects``, by default a fresh work folder."""
+    rows, unreadable = read_json(spark, path, "name string, salary bigint")
+    unreadable.write.mode("append").text(rejects or new_run_dir(spark, "unreadable-employees"))
+    return rows
 
 
 def register_average(spark: SparkSession, path: str) -> DataFrame:

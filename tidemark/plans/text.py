@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import ml as M
 from tidemark.operators import sketches as K
 from tidemark.operators import text as T
-from tidemark.session import new_run_dir
+from tidemark.session import new_run_dir, work_root
 from tidemark.sources.tables import read_table
 
 
@@ -69,17 +71,28 @@ def _docs(spark: SparkSession, root: str) -> DataFrame:
     ).selectExpr("line_no", "coalesce(tokens, cast(array() as array<string>)) as tokens")
 
 
+def _model(spark: SparkSession, docs: DataFrame, vector_size: int, min_count: int, seed: int) -> Word2VecModel:
+    """The embedding model of these ``docs`` and settings: the saved one, or a new one that is saved for later use.
+
+    Training on several partitions gives other vectors each time.  So all queries over the same lines
+    share one model, kept in the work folder under a checksum of the lines.
+    """
+    lines, checksum = docs.agg(F.count("*"), F.expr("bit_xor(xxhash64(line_no, tokens))")).first()
+    path = f"{work_root(spark)}/embedding-model-{lines}-{(checksum or 0) % 2**64:016x}-{vector_size}-{min_count}-{seed}"
+    saved = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/data/_SUCCESS")
+    if not saved.getFileSystem(spark._jsc.hadoopConfiguration()).exists(saved):
+        model = M.fit_embeddings(docs, "tokens", vector_size, min_count, seed, num_partitions=spark.sparkContext.defaultParallelism)
+        model.write().overwrite().save(path)
+    return Word2VecModel.load(path)
+
+
 def embed_documents(spark: SparkSession, root: str, vector_size: int = 3, min_count: int = 0, seed: int = 0) -> DataFrame:
     docs = _docs(spark, root)
-    model = M.fit_embeddings(docs, "tokens", vector_size, min_count, seed,
-                             num_partitions=spark.sparkContext.defaultParallelism)
-    return M.embed_documents(model, docs)
+    return M.embed_documents(_model(spark, docs, vector_size, min_count, seed), docs)
 
 
 def word_vectors(spark: SparkSession, root: str, vector_size: int = 3, min_count: int = 0, seed: int = 0) -> DataFrame:
-    model = M.fit_embeddings(_docs(spark, root), "tokens", vector_size, min_count, seed,
-                             num_partitions=spark.sparkContext.defaultParallelism)
-    return M.word_vectors(model)
+    return M.word_vectors(_model(spark, _docs(spark, root), vector_size, min_count, seed))
 
 
 def document_embedding_job(spark: SparkSession, root: str, out_dir: str | None = None, vector_size: int = 3, min_count: int = 0,
@@ -87,8 +100,7 @@ def document_embedding_job(spark: SparkSession, root: str, out_dir: str | None =
     """Fit on every line of the ``words`` stream, save the model and write one vector per line."""
     base = (out_dir or new_run_dir(spark, "embeddings")).rstrip("/")
     docs = _docs(spark, root)
-    model = M.fit_embeddings(docs, "tokens", vector_size, min_count, seed,
-                             num_partitions=spark.sparkContext.defaultParallelism)
+    model = _model(spark, docs, vector_size, min_count, seed)
     model.write().overwrite().save(f"{base}/model")
     M.embed_documents(model, docs).write.mode("overwrite").parquet(f"{base}/line_vectors")
     return spark.read.parquet(f"{base}/line_vectors")

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
-
+from tidemark.functions import json_fields as J
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line, ``value`` exactly as written (no trimming; empty lines kept)."""
@@ -28,23 +27,13 @@ def read_delimited(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_json(spark: SparkSession, path: str, schema: str = "name string, salary bigint",
-              with_rejects: bool = False) -> DataFrame | tuple[DataFrame, DataFrame]:
-    """JSON lines into typed rows with a declared schema; lines that are not JSON objects are set aside.
+def read_json(spark: SparkSession, path: str, schema: str = "name string, salary bigint") -> tuple[DataFrame, DataFrame]:
+    """JSON lines into typed rows with a declared schema, and the lines (``line``) set aside.
 
-    Every declared field is read as text first and cast with ``try_cast``, so a quoted number
-    (``"4200"``) reads as 4200 and a bad value becomes null rather than spoiling the line.  With
-    ``with_rejects=True`` the unreadable lines come back as a second DataFrame ``(line)``.
+    A line gives a row if it is one whole JSON object.  Every declared field is read as text and cast,
+    so a quoted number (``"4200"``) reads as 4200 and a bad value becomes null rather than spoiling the line.
     """
     fields = [f.strip().split() for f in schema.split(",")]
-    text_schema = ", ".join(f"{name} string" for name, _ in fields) + f", {CORRUPT} string"
-    raw = spark.read.schema(text_schema).option("mode", "PERMISSIVE").option(
-        "columnNameOfCorruptRecord", CORRUPT
-    ).json(path)
-    good = raw.where(F.col(CORRUPT).isNull()).select(
-        *[F.col(name).try_cast(dtype).alias(name) for name, dtype in fields]
-    )
-    if not with_rejects:
-        return good
-    bad = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"))
-    return good, bad
+    lines = read_lines(spark, path).select("value", J.parse_object("value").alias("doc"))
+    values = [J.text(J.field(F.col("doc"), name)).try_cast(dtype).alias(name) for name, dtype in fields]
+    return lines.where("doc is not null").select(*values), lines.where("doc is null").select(F.col("value").alias("line"))
