@@ -32,9 +32,11 @@ HINTS = ("passw", "passphr", "pwd", "secret", "token", "credential", "auth", "ke
 PLACEHOLDER = re.compile(r"example|changeme|placeholder|your|dummy", re.IGNORECASE)
 OVERLAP = len("placeholder") - 1
 
-NAME = r"[A-Za-z_][\w.-]*"
+# Taken once for each run of name characters, however long, from its first letter on.
+NAME = r"[A-Za-z_][\w.-]*+"
+LEAD = r"(?<![\w.-])(?:(?![A-Za-z_])[\w.-])*+"
 PART = r""""[^"\n]*"|'[^'\n]*'|[^\s"'+,;(){}\[\]]+"""
-PAIR = re.compile(rf"""(?P<name>{NAME})["']?[ \t]*(?::=|=>|=|:)[ \t]*(?P<value>(?:{PART})(?:[ \t]*\+[ \t]*(?:{PART}))*)""")
+PAIR = re.compile(rf"""{LEAD}(?P<name>{NAME})["']?[ \t]*(?::=|=>|=|:)[ \t]*(?P<value>(?:{PART})(?:[ \t]*\+[ \t]*(?:{PART}))*)""")
 PARTS = re.compile(PART)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 
