@@ -3,9 +3,10 @@
 import hashlib
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.fingerprints import edit_likeness, likeness, signatures
+from tidemark.llm.fingerprints import edit_likeness, id_range, likeness, signatures, with_next
 
 
 def test_edits_and_neighbours(spark):
@@ -31,6 +32,17 @@ def test_edits_and_neighbours(spark):
     assert edit_likeness(odd).count() == 4 and edit_likeness(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("ids", [
+    [draw.randrange(-(2**63), 2**63) for draw in [random.Random(3)] for _ in range(3000)], [*range(3000), 2**63 - 1], [-(2**63), 2**63 - 1], [7],
+])
+def test_neighbours_of_ids_anywhere(spark, ids):
+    docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id bigint, text string")
+    order = sorted(ids, reverse=True)
+    assert {x.doc_id: int(x.next.text) for x in with_next(docs, ("text",), 20).collect()} == dict(zip(order, order[1:] + order[:1], strict=True))
+    sizes = [x["count"] for x in docs.groupBy(id_range(docs, 20)).count().collect()]
+    assert max(sizes) <= 80
+
+
 def test_texts_without_common_words_differ_after_their_beginning(spark):
     start = "alpha bravo charlie delta foxtrot "
     texts = [(start + " ".join(f"{kind}{i}" for i in range(1000, 1100)),) for kind in ("item", "part")]

@@ -16,6 +16,8 @@ def test_stages_change_only_what_they_should(spark, tmp_dir):
     single = stages["near copies"](spark, docs, tmp_dir)
     assert single.columns == docs.columns
     assert sorted(x.doc_id for x in single.collect()) == [*range(10), 11, 12]
+    twice = stages["near copies"](spark, docs.unionAll(docs), tmp_dir)
+    assert sorted(x.doc_id for x in twice.collect()) == [*range(10), 11, 12]
     masked = {x.doc_id: x for x in stages["secrets"](spark, docs, tmp_dir).collect()}
     assert masked[12].text == f"{text(12)} [SECRET]" and masked[12].n_chars == len(masked[12].text)
     assert masked[1].text == text(1) and masked[11].text is None

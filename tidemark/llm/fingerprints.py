@@ -17,7 +17,8 @@ COMMON = (
 ).split()
 BETWEEN = " \t\n\x0b\f\r.,;:!?\"'()[]{}<>|*#$%&/\\=+-\x01"
 MARK = "\x01"
-MOST_RANGES = 10_000
+MOST_RANGES = 100_000
+PIECES = 64
 # One in so many different words starts a signature wherever it stands.
 STARTERS = 4
 
@@ -60,17 +61,31 @@ def as_text(signatures: Column) -> Column:
     return F.array_join(signatures.cast("array<string>"), " ")
 
 
+def id_range(docs: DataFrame, per_range: int) -> Column:
+    """A number for each ``doc_id`` that never falls as ids rise, shared by about ``per_range`` documents.
+
+    Quantiles cut the ids into pieces with about as many documents each, and each piece is cut into parts of
+    equal width.  So ids may lie anywhere, far outliers too.  Widths are floating-point numbers, in which the
+    distance of two ids can't overflow.
+    """
+    shares = [i / PIECES for i in range(PIECES + 1)]
+    found, count = docs.agg(F.percentile_approx("doc_id", shares), F.count("*")).first()
+    limits = sorted(set(found or [0]))
+    parts = max(1, min(MOST_RANGES, count // per_range) // len(limits))
+    widths = [float(max(high - low, 1)) / parts for low, high in zip(limits, [*limits[1:], limits[-1] + 1], strict=True)]
+    doc_id, piece = F.col("doc_id"), F.greatest(F.size(F.filter(F.lit(limits), lambda limit: limit <= F.col("doc_id"))), F.lit(1))
+    low, width = F.element_at(F.lit(limits), piece), F.element_at(F.lit(widths), piece)
+    part = F.floor((doc_id.cast("double") - low.cast("double")) / width)
+    return F.coalesce(piece * parts + F.greatest(F.least(part, F.lit(parts - 1)), F.lit(0)), F.lit(-1))
+
+
 def with_next(docs: DataFrame, columns: tuple[str, ...], per_range: int = 1000) -> DataFrame:
     """Add ``next``, a struct of the ``columns`` of the document after this one in descending ``doc_id``.
 
-    The first document follows the last.  The ids are cut into ranges of about ``per_range``
-    documents if they are spread evenly, and at most 10,000 ranges.  Each range also gets a copy of
-    the first document of the range below it, so that it has all it needs.
+    The first document follows the last.  The ids are cut into ranges of about ``per_range`` documents.
+    Each range also gets a copy of the first document of the range below it, so that it has all it needs.
     """
-    least, most, count = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    ranges = max(1, min(MOST_RANGES, count // per_range))
-    width = ((most or 0) - (least or 0)) // ranges + 1
-    ranged = docs.withColumn("range", F.coalesce(F.floor((F.col("doc_id") - F.lit(least or 0)) / width), F.lit(-1)))
+    ranged = docs.withColumn("range", F.when(F.col("doc_id").isNull(), -1).otherwise(id_range(docs, per_range)))
     down = W.orderBy(F.desc("range"))
     heads = ranged.groupBy("range").agg(F.max("doc_id").alias("head"), F.count("*").alias("docs"))
     top = F.first("head").over(down.rowsBetween(W.unboundedPreceding, W.unboundedFollowing))
