@@ -27,9 +27,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; rows without an id stay."""
+    """Keep the document with the smallest id of each group of near copies, and one of several equal rows; rows without an id stay."""
     groups = ngram_components(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).distinct()
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
