@@ -29,9 +29,8 @@ def paired_trades(transitions: DataFrame) -> DataFrame:
     )
 
 
-def signal_trades(transitions: DataFrame, quotes: DataFrame) -> DataFrame:
-    """What every trade would have returned, at the last quoted close at or before its buy and its sell."""
-    trades = paired_trades(transitions)
+def priced_trades(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """What each of the paired ``trades`` would have returned, at the last quoted close at or before its buy and its sell."""
     trade = F.struct("buy", "sell_ts").alias("trade")
     asked = trades.select("stock_code", trade, F.explode(F.array(F.struct(F.col("buy.ts").alias("ts"), F.lit(True).alias("buys")),
                                                                    F.struct(F.col("sell_ts").alias("ts"), F.lit(False).alias("buys")))).alias("at"))

@@ -14,6 +14,7 @@ from tidemark.operators import decode as D
 from tidemark.operators import audit, trades
 from tidemark.operators import outputs as O
 from tidemark.operators import signals as S
+from tidemark.session import new_run_dir
 from tidemark.sources.tables import read_table
 
 ENVELOPE = ["topic", "partition", "offset", "key", "value", "ts"]
@@ -168,7 +169,11 @@ def sliding_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def signal_trades(spark: SparkSession, root: str) -> DataFrame:
-    return trades.signal_trades(signal_transitions(spark, root), decode_quotes(spark, root))
+    """Trades by the signals.  Transitions and trades are few and read several times, so each is written first."""
+    folder = new_run_dir(spark, "signal-trades")
+    signal_transitions(spark, root).write.parquet(f"{folder}/transitions")
+    trades.paired_trades(spark.read.parquet(f"{folder}/transitions")).write.parquet(f"{folder}/trades")
+    return trades.priced_trades(spark.read.parquet(f"{folder}/trades"), decode_quotes(spark, root))
 
 
 def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
