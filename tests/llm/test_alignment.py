@@ -15,7 +15,7 @@ TEXTS = [
     None, "", " ", "Hello, world! It's 12345 o'clock.", "two  spaces   and more ", "line\nbreak\n  indented\r\n\tx", "a\n \n b  \n", "你好 мир café",
     "\U0001f600 emoji  　 x", "odd ▁ mark", "<s> </s> <|endoftext|> <0x41> <unk>", "null\0byte", "the the the cat", "the the the cat",
     "é combining", "a" * 3000, "tidal waves " * 500, "   b \x1c  c\x85  d",
-]
+]
 
 
 def plain(texts):

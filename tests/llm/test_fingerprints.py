@@ -34,7 +34,7 @@ def test_edits_and_neighbours(spark):
 
 @pytest.mark.parametrize("ids", [
     [draw.randrange(-(2**63), 2**63) for draw in [random.Random(3)] for _ in range(3000)], [*range(3000), 2**63 - 1], [-(2**63), 2**63 - 1], [7],
-])
+])
 def test_neighbours_of_ids_anywhere(spark, ids):
     docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id bigint, text string")
     order = sorted(ids, reverse=True)

@@ -57,6 +57,6 @@ def test_odd_rows(spark):
     changed = fold(row_digest(F.lower("text")), F.col("proof")) == F.col("root")
     assert {(x.text, x.fits): x.n for x in found.groupBy("text", changed.alias("fits")).agg(F.count("*").alias("n")).collect()} == {
         (None, True): 3, ("x", True): 40, ("X", False): 1,
-    }
+    }
     assert frame.filter("text is null").first().digest == sha256(b"-").hexdigest()
     assert merkle_manifest(frame.limit(0), "name", "id").collect() == []

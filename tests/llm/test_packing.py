@@ -13,7 +13,7 @@ from tidemark.llm.queries import word_tokenizer
 TEXTS = [
     None, "", "  \t", "It's a Test, isn't it? Café café x y", "one two " * 5000, "a b c", "a b c",
     "<|endoftext|> inside<|endoftext|>text 123", "你好 \U0001f600!\x1cz İSTANBUL ΟΣ", "\x01 a\x01b !a! !",
-]
+]
 
 
 def test_first_fit_decreasing_uses_the_first_bin_with_room():

@@ -13,7 +13,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TEXTS = [
     None, "", " \n\t", "a b c", "a b c a b c", "x x x x x", "one\n one\none\n\none", "a b # $ | <y>\r\n\x0bz",
     "p q r s " * 700 + "end", "aa\nbb\naa\nbb cc dd\nbb cc dd",
-]
+]
 
 
 def recount(text):

@@ -183,7 +183,7 @@ def score_texts(docs: DataFrame, group_size: int = 2000) -> DataFrame:
             # totals of the shard stand in its first row
             "tokens": pa.array([int(counts.sum()) * (i == 0) for i in range(len(groups))], pa.int64()),
             "types": pa.array([int((counts > 0).sum()) * (i == 0) for i in range(len(groups))], pa.int64()),
-        }
+        }
         return pa.table(columns)
 
     requests = texts.groupBy("group").applyInArrow(ask, "shard int, group int, level int, keys binary, counts binary")
@@ -210,7 +210,7 @@ def score_texts(docs: DataFrame, group_size: int = 2000) -> DataFrame:
             "doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": total(None).astype(np.int64),
             "n_known": total(counts > 0).astype(np.int64), "train_tokens": np.full(len(table), train_tokens, np.int64),
             "base_score": total(np.log10(base)), "score": total(np.log10(chance + left_over * base)),
-        })
+        })
 
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     return texts.groupBy("group").cogroup(answers.drop("tokens", "types").groupBy("group")).applyInArrow(score, schema)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (
     alignment, fingerprints, html, language, language_model, merkle, mixing, ngram_join, packing, quality, secrets, subwords, toxicity,
-)
+)
 from tidemark.sources.tables import read_table
 
 

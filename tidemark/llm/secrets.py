@@ -25,7 +25,7 @@ NAMED_HINTS = ("passw", "secret", "token", "api")
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.9, "credential": 0.9,
     "credentials": 0.9, "apikey": 1.0, "privatekey": 1.0, "accesskey": 0.9, "auth": 0.7, "key": 0.6,
-}
+}
 # One of these is in every text with such a name, once all that can separate a name's words is taken out.
 SEPARATORS = re.compile(r"[^A-Za-z0-9]+")
 HINTS = ("passw", "passphr", "pwd", "secret", "token", "credential", "auth", "key")
