@@ -190,7 +190,7 @@ def test_sliding_counts_window_edges(spark):
 def test_heavy_hitters_against_exact_counts(spark):
     terms = ["hot"] * 300 + ["warm"] * 40 + [f"t{i}" for i in range(660)]
     df = spark.createDataFrame([(t,) for t in terms], "term string").repartition(4)
-    got = {r.term: r.approx_count for r in K.heavy_hitters(df, "term", support=0.01, epsilon=0.005).collect()}
+    got = {r.term: r.approx_count for r in K.heavy_hitters(df, "term", support=0.01).collect()}
     assert set(got) == {"hot", "warm"}
     assert abs(got["hot"] - 300) <= 5 and abs(got["warm"] - 40) <= 5
 

@@ -45,3 +45,18 @@ def latest_in_order(df: DataFrame, key: str, order: list[str], value: str, chunk
     last = rows.groupBy(key, "_chunk").agg(held.alias("_held"))
     carry = last.select(key, "_chunk", F.last("_held", ignorenulls=True).over(before).alias("_carry"))
     return rows.join(carry, [key, "_chunk"]).withColumn(out, F.coalesce(out, "_carry")).drop("_chunk", "_carry")
+
+
+def running_total(df: DataFrame, key: str, ts: str, value: str, chunk_seconds: int = 3600, out: str = "total") -> DataFrame:
+    """Add ``out``: the sum of ``value`` up to and including the row, per ``key`` in order of ``ts``.
+
+    Keys are cut into chunks of time, as in ``previous_in_order``; a chunk starts with the sum of those before it.
+    """
+    chunk = F.floor(F.unix_micros(F.col(ts)) / F.lit(chunk_seconds * 1_000_000)).alias("_chunk")
+    rows = df.select("*", chunk)
+    within = Window.partitionBy(key, "_chunk").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(key, "_chunk").agg(F.sum(value).alias("_sum"))
+    carry = sums.select(F.col(key).alias("_key"), F.col("_chunk").alias("_at"), F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_carry"))
+    joined = rows.join(carry, F.col(key).eqNullSafe(F.col("_key")) & F.col("_chunk").eqNullSafe(F.col("_at")))
+    return joined.withColumn(out, F.sum(value).over(within) + F.col("_carry")).drop("_chunk", "_key", "_at", "_carry")

@@ -156,12 +156,7 @@ def push_outbox(rendered: DataFrame, devices: DataFrame, titles: dict[str, str]
         title = F.when(F.col("kind") == kind, F.lit(text)) if title is None else title.when(F.col("kind") == kind, F.lit(text))
     rows = rendered.join(devices.select("user_id", "device_type", "client_id"), "user_id", "inner")
     android = F.col("device_type") == 0
-    common = [
-        title.alias("title"),
-        F.col("content").alias("content"),
-        F.lit("3").alias("action"),
-        F.lit("2").alias("notificationId"),
-    ]
+    common = [title.alias("title"), F.col("content").alias("content")]
     ios_extra = [
         F.col("content").alias("body"),
         short_code(F.col("stock_code")).alias("stockCode"),

@@ -196,10 +196,9 @@ def approx_session_sample(sessions: DataFrame, n: int = 1000, seed: int = 0) ->
     partition draws the same sessions.  No ranking or shuffle beyond the count of N.
     """
     eligible = sessions.where(F.col("start_time").isNotNull())
-    total = eligible.count()
-    p = min(1.0, n / total) if total else 0.0
+    total = eligible.agg(F.count(F.lit(1))).scalar()
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("session_id")), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return eligible.where(u < F.lit(p)).select("session_id", "start_time", "end_time", "search_keywords")
+    return eligible.where(u * total < F.lit(float(n))).select("session_id", "start_time", "end_time", "search_keywords")
 
 
 def session_detail(actions: DataFrame, *session_sets: DataFrame) -> DataFrame:

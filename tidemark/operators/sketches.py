@@ -1,49 +1,20 @@
-"""Heavy hitters with bounded memory: mergeable Misra-Gries summaries built per partition."""
+"""Heavy hitters with bounded memory, from Spark's mergeable sketch of frequent items."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _reduce(counts: dict, capacity: int) -> dict:
-    """Keep at most ``capacity`` counters: subtract the (capacity+1)-th largest count from all."""
-    if len(counts) <= capacity:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[capacity]
-    return {k: v - cut for k, v in counts.items() if v > cut}
-
-
-def _summaries(capacity: int, column: str):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        for batch in batches:
-            for term, n in batch[column].value_counts(dropna=True).items():
-                counts[term] = counts.get(term, 0) + int(n)
-            counts = _reduce(counts, capacity)
-        yield pd.DataFrame({"term": list(counts.keys()), "c": list(counts.values())}, columns=["term", "c"])
-    return summarize
-
-
-def heavy_hitters(terms: DataFrame, column: str = "term", support: float = 0.01, epsilon: float = 0.0005) -> DataFrame:
-    """Terms whose share may exceed ``support`` with a count underestimated by at most ``epsilon * N``.
+def heavy_hitters(terms: DataFrame, column: str = "term", support: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Terms whose share of all rows exceeds ``support``, with an estimated count.
 
-    Each task keeps a Misra-Gries summary of ``1 / epsilon`` counters.  Summaries are merged by
-    summing counters per term and cutting back to the same capacity, which keeps the error bound.
-    A term is reported when its estimate exceeds ``(support - epsilon) * N``, so every term above
-    ``support * N`` is returned and, with ``epsilon <= support / 2``, none below ``support * N / 2``.
+    Each task tracks at most ``tracked`` terms, so an estimate is off by a few ``1 / tracked`` of all rows
+    at most.  Terms a little below ``support`` may be returned too, but none below half of it.
+    Null terms do not count.
     """
-    capacity = int(round(1 / epsilon))
-    total = terms.where(F.col(column).isNotNull()).count()
-    summaries = terms.select(column).mapInPandas(_summaries(capacity, column), "term string, c bigint")
-    merged = summaries.groupBy("term").agg(F.sum("c").alias("c"))
-    # The (capacity + 1)-th largest merged counter is subtracted from all (the merge rule).
-    # ``limit`` after ``orderBy`` keeps capacity + 1 rows per task before the final merge.
-    top = merged.orderBy(F.desc("c")).limit(capacity + 1).agg(F.count(F.lit(1)).alias("n"), F.min("c").alias("m"))
-    n, m = top.first()
-    cut = m if n == capacity + 1 else 0
-    estimate = (F.col("c") - F.lit(cut)).alias("approx_count")
-    return merged.select("term", estimate).where(F.col("approx_count") > F.lit((support - epsilon) * total))
+    most = int(2 / support)  # no more terms can have half of the support
+    sketch = F.expr(f"approx_top_k({column}, {most}, {max(tracked, most)})").alias("top")
+    found = terms.where(F.col(column).isNotNull()).agg(sketch, F.count(F.lit(1)).alias("n"))
+    rows = found.select("n", F.inline("top").alias("term", "approx_count"))
+    return rows.where(F.col("approx_count") > F.col("n") * (support * 0.9)).select("term", "approx_count")

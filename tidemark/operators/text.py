@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import drop_empty_tokens, split_spaces
+from tidemark.operators.ordering import running_total
 
 
-def _seconds(duration: str | int) -> int:
+def seconds(duration: str | int) -> int:
     if isinstance(duration, int):
         return duration
     value, unit = duration.split()
@@ -51,7 +52,7 @@ def sliding_counts(words: DataFrame, size: str = "60 seconds", slide: str = "10
     map-side), and only those bucket counts are copied into the ``size / slide`` windows that
     contain them, instead of copying every word.
     """
-    size_s, slide_s = _seconds(size), _seconds(slide)
+    size_s, slide_s = seconds(size), seconds(slide)
     if size_s % slide_s:
         w = F.window("ts", size, slide)
         return words.groupBy(w.alias("w"), key).agg(F.count(F.lit(1)).alias("count")).select(
@@ -99,15 +100,14 @@ def running_counts(words: DataFrame) -> DataFrame:
 def cumulative_counts(words: DataFrame, step: str = "10 seconds") -> DataFrame:
     """Each word's running total at the end of every step in which it occurs.
 
-    Words are counted per (word, step) first; the running sum then runs over those per-step
-    rows, whose number per word is bounded by the number of steps in the time span.
+    Words are counted per (word, step) first.  The running sum then runs over those counts in chunks of
+    time, so a word that is always in use does not fill one task.
     """
     per_step = tumbling_counts(words, step).select(
         "word", F.col("window_start").alias("step_start"), F.col("window_end").alias("step_end"),
         F.col("count").alias("step_count"),
     )
-    w = Window.partitionBy("word").orderBy("step_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_step.withColumn("total", F.sum("step_count").over(w).cast("bigint"))
+    return running_total(per_step, "word", "step_start", "step_count")
 
 
 def stream_lines(lines: DataFrame, stream: str) -> DataFrame:

@@ -10,8 +10,9 @@ from tidemark.session import new_run_dir
 from tidemark.sources.files import read_delimited, read_json
 from tidemark.sources.tables import read_table
 
-# Average salary through the aggregate registered as ``average``.
-AVERAGE_SALARY_SQL = "SELECT average(salary) AS average_salary FROM employees"
+# Average salary through the aggregate registered as ``average``, which gives no row without employees; max makes it one.
+AVERAGE_SALARY_SQL = """SELECT coalesce(max(mean), double('NaN')) AS average_salary
+FROM (SELECT average(salary) AS mean FROM employees)"""
 AVERAGE_SALARY_BY_NAME_SQL = "SELECT name, average(salary) AS average_salary FROM employees GROUP BY name"
 
 

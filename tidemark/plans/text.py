@@ -62,7 +62,7 @@ def cumulative_counts(spark: SparkSession, root: str, step: str = "10 seconds")
 
 
 def approx_top_search_terms(spark: SparkSession, root: str, support: float = 0.01) -> DataFrame:
-    return K.heavy_hitters(search_terms(spark, root), "term", support, epsilon=min(0.0005, support / 2))
+    return K.heavy_hitters(search_terms(spark, root), "term", support)
 
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:

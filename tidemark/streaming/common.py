@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +72,21 @@ def line_stream(spark: SparkSession, source: str, stream: str, lateness: str = "
     return raw.where(after_watermark(F.col("stream") == F.lit(stream))).select("line_no", "value", "ts")
 
 
+@contextmanager
+def timed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, which lists and timers per key need.
+
+    A stream that starts again uses the store named in its checkpoint, whatever the session says.
+    """
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``path/batch_id=N``, replacing what a failed try left there.
 

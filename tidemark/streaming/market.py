@@ -10,17 +10,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
 from tidemark.operators import alerts as A
 from tidemark.operators import board as B
 from tidemark.operators import decode as D
 from tidemark.operators import outputs as O
+from tidemark.operators.signals import TRANSITION_CODES
 from tidemark.sources.tables import read_table
-from tidemark.streaming.common import read_batches, record_stream, run_to_end, topic_records, topic_stream, write_batch
+from tidemark.streaming.common import read_batches, record_stream, run_to_end, timed_state, topic_records, topic_stream, write_batch
 from tidemark.streaming.kept import KeptTable, once_each
 
 ENVELOPE_SCHEMA = "topic string, partition int, offset bigint, key string, value string, ts timestamp"
@@ -268,50 +272,64 @@ def limit_alert_job(spark: SparkSession, source: str, tables_root: str, out_dir:
 
 TRANSITION_SCHEMA = ("msg_partition int, msg_offset bigint, stock_code string, wd_signal int, wd_state int, "
                      "ts timestamp")
-SIGNAL_STATE = ("last_signal int, last_ts long, last_partition int, last_offset long, "
-                "pend_ts array<long>, pend_partition array<int>, pend_offset array<long>, pend_signal array<int>")
-TRANSITIONS = {13, 23, 31, 41}
+SIGNAL = "t long, p int, o long, s int"
 
 
-def _signal_transitions(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a stock's transitions in (ts, partition, offset) order once the watermark has passed them.
+class SignalTracker(StatefulProcessor):
+    """A stock's transitions in (ts, partition, offset) order, given out once the watermark has passed them.
 
-    Signals newer than the watermark wait in state, since an earlier one may still arrive; the
-    last emitted signal is carried so the next batch continues the sequence.
+    New signals are added to a waiting list, since earlier ones may still arrive.  Timers on full
+    ``hold_ms`` of event time take out those that are over, so the list is not written anew with each
+    batch.  The last signal taken out is kept, and the next one is compared with it.
     """
-    cols = ["msg_partition", "msg_offset", "stock_code", "wd_signal", "wd_state", "ts"]
-    if state.exists:
-        last_sig, last_ts, last_p, last_o, pts, pp, po, ps = state.get
-        pending = pd.DataFrame({"t": list(pts or []), "p": list(pp or []), "o": list(po or []), "s": list(ps or [])})
-    else:
-        last_sig, last_ts, last_p, last_o = None, None, None, None
-        pending = pd.DataFrame({"t": [], "p": [], "o": [], "s": []})
-    parts = [pending]
-    if not state.hasTimedOut:
-        for pdf in pdfs:
-            if not pdf.empty:
-                parts.append(pd.DataFrame({
-                    "t": pdf["ts"].astype("datetime64[us]").astype("int64"), "p": pdf["msg_partition"],
-                    "o": pdf["msg_offset"], "s": pdf["signal"],
-                }))
-    rows = pd.concat(parts, ignore_index=True).astype("int64").drop_duplicates(["p", "o"])
-    if last_ts is not None:
-        done = (rows["t"] < last_ts) | ((rows["t"] == last_ts) & ((rows["p"] < last_p) | ((rows["p"] == last_p) & (rows["o"] <= last_o))))
-        rows = rows[~done]
-    rows = rows.sort_values(["t", "p", "o"])
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    ready, waiting = rows[rows["t"] < watermark_us], rows[rows["t"] >= watermark_us]
-    out = []
-    for r in ready.itertuples(index=False):
-        if last_sig is not None and (10 * last_sig + r.s) in TRANSITIONS:
-            out.append((r.p, r.o, key[0], 1, 10 * last_sig + r.s, pd.Timestamp(r.t, unit="us")))
-        last_sig, last_ts, last_p, last_o = int(r.s), int(r.t), int(r.p), int(r.o)
-    state.update((last_sig, last_ts, last_p, last_o, waiting["t"].tolist(), waiting["p"].tolist(),
-                  waiting["o"].tolist(), waiting["s"].tolist()))
-    if len(waiting):
-        state.setTimeoutTimestamp(int(waiting["t"].min()) // 1000 + 1)
-    if out:
-        yield pd.DataFrame(out, columns=cols)
+
+    def __init__(self, hold_ms: int = 60_000):
+        self.hold_ms = hold_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", SIGNAL)
+        self.last = handle.getValueState("last", SIGNAL)
+
+    def wake_after(self, first_us: int) -> None:
+        self.handle.registerTimer((first_us // 1000 // self.hold_ms + 1) * self.hold_ms)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        for new in rows:
+            if len(new):
+                times = new["ts"].astype("datetime64[us]").astype("int64")
+                found = zip(times, new["msg_partition"], new["msg_offset"], new["signal"], strict=True)
+                self.waiting.appendList([tuple(map(int, row)) for row in found])
+                self.wake_after(int(times.min()))
+        return iter(())
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        rows = pd.DataFrame(list(self.waiting.get()), columns=list("tpos"), dtype="int64")
+        last = self.last.get() if self.last.exists() else None
+        over = rows["t"] < timerValues.getCurrentWatermarkInMs() * 1000
+        later = rows[~over]
+        if len(later):
+            self.waiting.put(list(later.itertuples(index=False, name=None)))
+            self.wake_after(int(later["t"].min()))
+        else:
+            self.waiting.clear()
+        ready = rows[over].drop_duplicates(["p", "o"])
+        if last is not None:  # copies of signals that were taken out before
+            places = pd.MultiIndex.from_frame(ready[["t", "p", "o"]])
+            ready = ready[np.array([place > tuple(last)[:3] for place in places], dtype=bool)]
+        ready = ready.sort_values(["t", "p", "o"])
+        if len(ready):
+            self.last.update(tuple(map(int, ready.iloc[-1])))
+            state = ready["s"].shift(fill_value=last[3] if last is not None else 0) * 10 + ready["s"]
+            turned = state.isin(TRANSITION_CODES)
+            out = ready[turned]
+            yield pd.DataFrame({
+                "msg_partition": out["p"], "msg_offset": out["o"], "stock_code": key[0], "wd_signal": 1,
+                "wd_state": state[turned], "ts": pd.to_datetime(out["t"], unit="us"),
+            })
+
+    def close(self) -> None:
+        pass
 
 
 def signal_alert_job(spark: SparkSession, source: str, out_dir: str, lateness: str = "5 minutes",
@@ -319,8 +337,8 @@ def signal_alert_job(spark: SparkSession, source: str, out_dir: str, lateness: s
                      brokers: str | None = None) -> DataFrame:
     """Trading-signal tracker: log every signal and record buy and sell transitions per stock.
 
-    Transitions are emitted in event-time order per stock, whatever the batching, because each
-    stock's state keeps its last emitted signal and the signals still within ``lateness``.
+    Transitions come in event-time order per stock, whatever the batching, because each stock's
+    state keeps its last signal and those still within ``lateness`` (see ``SignalTracker``).
     """
     env = topic_stream(spark, source, [D.SIGNAL_TOPIC], lateness, glob, max_files_per_trigger, brokers=brokers)
     records = topic_records(spark, source, glob, max_files_per_trigger, brokers=brokers, topics=[D.SIGNAL_TOPIC])
@@ -332,11 +350,12 @@ def signal_alert_job(spark: SparkSession, source: str, out_dir: str, lateness: s
         checked.unpersist()
 
     run_to_end(records, f"{out_dir}/_checkpoint_logs", once_each(spark, f"{out_dir}/_read", on_logs))
-    transitions = D.decode_signals(env, filter_topic=False).groupBy("stock_code").applyInPandasWithState(
-        _signal_transitions, TRANSITION_SCHEMA, SIGNAL_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    transitions = D.decode_signals(env, filter_topic=False).groupBy("stock_code").transformWithStateInPandas(
+        SignalTracker(), TRANSITION_SCHEMA, "append", "eventtime"
     )
     path = f"{out_dir}/wd_signal"
-    run_to_end(transitions, f"{out_dir}/_checkpoint_signals", lambda b, i: write_batch(b, path, i))
+    with timed_state(spark):
+        run_to_end(transitions, f"{out_dir}/_checkpoint_signals", lambda b, i: write_batch(b, path, i))
     return read_batches(spark, path, TRANSITION_SCHEMA).select(
         "msg_partition", "msg_offset", "stock_code", "wd_signal", "wd_state", F.col("ts").alias("sys_create_time")
     )
