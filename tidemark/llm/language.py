@@ -17,6 +17,7 @@ RANKS = 400
 BORDER = 1
 LETTER = np.array([chr(code).isalpha() for code in range(sys.maxunicode + 1)])
 SHARPNESS = 30.0
+PARTS = 64
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -81,10 +82,15 @@ def learn_profiles(docs: DataFrame, documents: int = 2000) -> Profiles:
 
     The texts are chosen by a hash of ``doc_id``.  A text counts each n-gram by its share, so that a
     few long ones do not rule a profile.  Rows without text or language are left out.
+
+    Each language is first ranked in ``PARTS`` parts, so a language of most texts is not one task's work.
+    The chosen ids, ``documents`` for each language at most, are sent to all tasks.
     """
     known = docs.filter("text is not null and lang is not null")
-    order = W.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit("language")), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= documents)
+    chosen = known.select("doc_id", "lang", F.xxhash64("doc_id", F.lit("language")).alias("draw"))
+    for group in (["lang", F.pmod("draw", F.lit(PARTS))], ["lang"]):
+        place = F.row_number().over(W.partitionBy(*group).orderBy("draw", "doc_id"))
+        chosen = chosen.withColumn("place", place).filter(F.col("place") <= documents)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, dict[int, float]] = {}
@@ -97,7 +103,7 @@ def learn_profiles(docs: DataFrame, documents: int = 2000) -> Profiles:
             columns = [pa.array([lang] * len(total)), pa.array(list(total), pa.int64()), pa.array(list(total.values()), pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, names=["lang", "gram", "share"])
 
-    texts = known.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("text", "lang")
+    texts = known.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi").select("text", "lang")
     counted = texts.mapInArrow(count, "lang string, gram bigint, share double")
     shares = counted.groupBy("lang", "gram").agg(F.round(F.sum("share"), 9).alias("share"))
     rank = F.row_number().over(W.partitionBy("lang").orderBy(F.desc("share"), "gram")) - 1
