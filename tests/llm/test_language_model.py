@@ -25,9 +25,27 @@ def test_chances_of_a_context_add_up():
     trie = Trie(pairs, np.array([5.0, 2.0, 1.0, 3.0]))
     found, left = trie.find(pairs)
     assert abs(CHANCES[found][:3].sum() + CHANCES[left][0] - 1) < 0.03
+    assert CHANCES[found][:3].sum() + CHANCES[left][0] <= 1
     assert [x.tolist() for x in trie.find(np.array([5 << 28 | 3, 6 << 28 | 2], dtype=np.uint64))] == [[0, 0], [left[0], 1]]
 
 
+@given(st.dictionaries(st.tuples(st.integers(0, 5), st.integers(0, 9)), st.integers(1, 1000), max_size=30))
+def test_lookups_equal_a_plain_table(counts):
+    """Codes are looked up only among the words of their context, and no context gives more than 1 in all."""
+    pairs = sorted(counts)
+    key = lambda pairs: np.array([c << 28 | w for c, w in pairs], dtype=np.uint64)
+    trie = Trie(key(pairs), np.array([float(counts[x]) for x in pairs]))
+    asked = [(c, w) for c in range(7) for w in range(11)]
+    found, left = trie.find(key(asked))
+    for context in range(7):
+        total = sum(n for (c, _), n in counts.items() if c == context)
+        chances = {w: CHANCES[code] for (c, w), code in zip(asked, found, strict=True) if c == context}
+        for word, chance in chances.items():
+            exact = (counts[context, word] - 0.75) / total if (context, word) in counts else 0
+            assert exact / 1.09 <= chance <= exact * 1.0001
+        assert sum(chances.values()) + CHANCES[left[asked.index((context, 0))]] <= 1.0001
+
+
 def test_scores_equal_a_recount(spark):
     draw = random.Random(4)
     follow = {w: draw.sample(range(300), 3) for w in range(300)}

@@ -17,6 +17,7 @@ from tidemark.llm.words import word_hashes
 # Word hashes that stand for the beginning and the end of a text.
 START, END = np.uint64(0x5BD1E995A7C3F1E1), np.uint64(0xC2B2AE3D27D4EB4F)
 CONTEXT_BITS, WORD_BITS = np.uint64(36), np.uint64(28)
+LAST_WORD = (np.uint64(1) << WORD_BITS) - np.uint64(1)
 ABSENT, STEPS = 0, 28.0
 DISCOUNT = 0.75
 SMOOTHING = 0.1
@@ -76,8 +77,8 @@ def unpack_texts(table: pa.Table) -> pa.Array:
 
 
 def quantised(chance: np.ndarray) -> np.ndarray:
-    """Chances as codes of one byte, in equal steps of their logarithm down to 10**-9."""
-    return np.clip(1 - np.round(np.log10(chance) * STEPS), 1, 255).astype(np.uint8)
+    """Chances as codes of one byte, rounded down in equal steps of their logarithm to no less than 10**-9."""
+    return np.clip(1 + np.ceil(-np.log10(chance) * STEPS - 1e-6), 1, 255).astype(np.uint8)
 
 
 CHANCES = np.concatenate([[0.0], 10 ** (-np.arange(255) / STEPS)])
@@ -87,7 +88,8 @@ class Trie:
     """Word pairs of a model: contexts, pointers to their following words, and chances in one byte each.
 
     Contexts, pointers and following words are Elias-Fano coded.  The words of a context are sorted
-    and stored relative to it: the number of the context stands in front of each.
+    and stored relative to it: the number of the context stands in front of each.  What a context leaves
+    to other words is what its rounded chances leave, so all chances add up to 1 at most.
     """
 
     def __init__(self, pairs: np.ndarray, counts: np.ndarray):
@@ -95,23 +97,42 @@ class Trie:
         totals, types = np.add.reduceat(counts, starts) if len(starts) else counts, np.diff([*starts, len(pairs)])
         number = np.repeat(np.arange(len(contexts), dtype=np.uint64), types)
         self.contexts, self.pointers = pack_sorted(contexts), pack_sorted(starts.astype(np.uint64))
-        self.words = pack_sorted(number << WORD_BITS | pairs & np.uint64((1 << 28) - 1))
+        self.words = pack_sorted(number << WORD_BITS | pairs & LAST_WORD)
         self.chances = quantised((counts - DISCOUNT) / np.repeat(totals, types))
-        self.left_over = quantised(DISCOUNT * types / totals)
+        given = np.add.reduceat(CHANCES[self.chances], starts) if len(starts) else np.zeros(0)
+        self.left_over = quantised(1 - given)
 
     def find(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each pair the code of its discounted chance, and that of what its context leaves to others."""
-        contexts, words = unpack_sorted(self.contexts), unpack_sorted(self.words)
+        contexts, words = unpack_sorted(self.contexts), unpack_sorted(self.words) & LAST_WORD
         if not len(contexts):
             return np.full(len(pairs), ABSENT, np.uint8), np.full(len(pairs), 1, np.uint8)
         number = np.minimum(np.searchsorted(contexts, pairs >> WORD_BITS), len(contexts) - 1)
         known = contexts[number] == pairs >> WORD_BITS
-        wanted = number.astype(np.uint64) << WORD_BITS | pairs & np.uint64((1 << 28) - 1)
-        place = np.minimum(np.searchsorted(words, wanted), len(words) - 1)
-        found = np.where(known & (words[place] == wanted), self.chances[place], ABSENT)
+        limits = np.append(unpack_sorted(self.pointers), np.uint64(len(words))).astype(np.int64)
+        place = successors(words, pairs & LAST_WORD, limits[number], limits[number + 1])
+        inside = known & (place < limits[number + 1])
+        place = np.where(inside, place, 0)
+        found = np.where(inside & (words[place] == pairs & LAST_WORD), self.chances[place], ABSENT)
         return found.astype(np.uint8), np.where(known, self.left_over[number], 1).astype(np.uint8)
 
 
+def successors(values: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For each wanted number the first place from ``low`` to ``high`` whose value is not below it, else ``high``.
+
+    ``values`` ascend within each such range.
+    """
+    low, high = low.copy(), high.copy()
+    left = np.flatnonzero(low < high)
+    while len(left):
+        middle = (low[left] + high[left]) // 2
+        below = values[middle] < wanted[left]
+        low[left[below]] = middle[below] + 1
+        high[left[~below]] = middle[~below]
+        left = left[low[left] < high[left]]
+    return low
+
+
 def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token's text number, its hash, and the number of the pair it makes with the token before it.
 
@@ -161,7 +182,8 @@ def score_texts(docs: DataFrame, group_size: int = 2000) -> DataFrame:
             counts = np.bincount(place, train, len(keys))
             limits = by_shard(keys, bits)
             for shard, (a, b) in enumerate(zip(limits[:-1], limits[1:], strict=True)):
-                rows.append((shard, key[0].as_py(), level, pack_sorted(keys[a:b]), pack_counts(counts[a:b])))
+                if a < b:
+                    rows.append((shard, key[0].as_py(), level, pack_sorted(keys[a:b]), pack_counts(counts[a:b])))
         schema = pa.schema([("shard", pa.int32()), ("group", pa.int32()), ("level", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
         return pa.table([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
 
