@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from tidemark.llm import ngram_join
 from tidemark.llm.components import connected_components
 from tidemark.llm.ngram_join import link_region, ngram_components, split_regions
 
@@ -52,6 +53,28 @@ def test_regions_find_the_links_of_all_pairs(seed):
     assert got.tolist() == all_pairs(sets, lambda shared, union: 100 * shared >= 80 * union)
 
 
+def test_a_common_passage_does_not_make_all_sets_be_compared(monkeypatch):
+    passage = np.arange(10, dtype=np.uint64)
+    sets = [np.concatenate([passage, np.arange(100 * i, 100 * i + 30, dtype=np.uint64)]) for i in range(1, 400)]
+    sets += [x[:-1] for x in sets[:20]]
+    compared = []
+    count = ngram_join.shared_with
+    monkeypatch.setattr(ngram_join, "shared_with", lambda pivot, flat, sizes: compared.append(len(sizes)) or count(pivot, flat, sizes))
+    assert link_region(sets, 80).tolist() == [*range(399), *range(20)]
+    assert sum(compared) < 100
+
+
+@pytest.mark.parametrize("few", [2, 20])
+def test_sets_that_meet_keep_their_links_in_smaller_regions(monkeypatch, few):
+    draw = random.Random(few)
+    sets = [set(draw.sample(range(40), draw.randrange(5, 30))) for _ in range(80)]
+    sets += [x - {min(x)} for x in sets[:40]]
+    regions = ngram_join.first_regions
+    monkeypatch.setattr(ngram_join, "first_regions", lambda sets, percent: regions(sets, percent, few))
+    got = link_region([np.array(sorted(x), dtype=np.uint64) for x in sets], 80)
+    assert got.tolist() == all_pairs(sets, lambda shared, union: 100 * shared >= 80 * union)
+
+
 def test_components_equal_those_of_all_pairs(spark):
     draw = random.Random(3)
     passage = " ".join(f"p{i}" for i in range(30))
