@@ -75,6 +75,15 @@ def test_sets_that_meet_keep_their_links_in_smaller_regions(monkeypatch, few):
     assert got.tolist() == all_pairs(sets, lambda shared, union: 100 * shared >= 80 * union)
 
 
+def test_a_common_passage_does_not_fill_a_large_region(spark, monkeypatch):
+    passage = " ".join(f"p{i}" for i in range(30))
+    texts = [f"{passage} " + " ".join(f"w{i % 100}x{k}" for k in range(40)) + f" e{i}" for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    monkeypatch.setattr(ngram_join, "split_regions", None)  # no region is still too large
+    got = {x.doc_id: x.component_id for x in ngram_components(docs, most_shingles=1000).collect()}
+    assert got == {i: i % 100 for i in range(120)}
+
+
 def test_components_equal_those_of_all_pairs(spark):
     draw = random.Random(3)
     passage = " ".join(f"p{i}" for i in range(30))
