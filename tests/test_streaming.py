@@ -9,10 +9,13 @@ import datetime as dt
 import json
 import random
 
+import pyarrow.parquet as pq
+
 from tests.compare import assert_same_rows
 from tidemark.operators import decode as D
 from tidemark.operators import signals as SG
 from tidemark.operators import text as T
+from tidemark.plans import streams
 from tidemark.streaming import market as SM
 from tidemark.streaming import text as ST
 
@@ -98,3 +101,12 @@ def test_running_counts_resume(spark, tmp_dir):
     streamed = ST.running_word_count_job(spark, f"{tmp_dir}/in/*/p*", f"{tmp_dir}/out", max_files_per_trigger=1)
     batch = T.running_counts(T.tokenize_words(T.stream_lines(spark.createDataFrame(rows, LINES), "words")))
     assert_same_rows(streamed.collect(), batch.select(*streamed.columns).collect(), "running counts")
+
+
+def test_tables_stream_from_a_file_or_a_folder(spark, tmp_dir):
+    rows = [(i, "words", f"line {i}", T0 + dt.timedelta(seconds=i)) for i in range(20)]
+    lines = spark.createDataFrame(rows, LINES)
+    lines.repartition(3).write.parquet(f"{tmp_dir}/folder/text_lines.parquet")
+    pq.write_table(lines.toArrow(), f"{tmp_dir}/text_lines.parquet")
+    for root in (tmp_dir, f"{tmp_dir}/folder"):
+        assert sorted(x.line_no for x in streams.read_line_stream(spark, root).collect()) == list(range(20))
