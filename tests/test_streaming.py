@@ -110,3 +110,14 @@ def test_tables_stream_from_a_file_or_a_folder(spark, tmp_dir):
     pq.write_table(lines.toArrow(), f"{tmp_dir}/text_lines.parquet")
     for root in (tmp_dir, f"{tmp_dir}/folder"):
         assert sorted(x.line_no for x in streams.read_line_stream(spark, root).collect()) == list(range(20))
+
+
+def test_all_counts_are_printed_part_by_part(spark, capsys, monkeypatch):
+    rows = [(T0 + dt.timedelta(seconds=10 * (i % 7)), f"w{i:05d}", i) for i in range(25_000)]
+    counts = spark.createDataFrame(rows, "window_start timestamp, word string, count bigint").repartition(4)
+    for whole in ("collect", "show", "toPandas"):
+        monkeypatch.setattr(type(counts), whole, None)
+    ST.show_counts(counts)
+    header, *lines = capsys.readouterr().out.splitlines()
+    assert header == "window_start\tword\tcount"
+    assert lines == [f"{ts}\t{word}\t{n}" for ts, word, n in sorted(rows)]
