@@ -121,3 +121,10 @@ def test_all_counts_are_printed_part_by_part(spark, capsys, monkeypatch):
     header, *lines = capsys.readouterr().out.splitlines()
     assert header == "window_start\tword\tcount"
     assert lines == [f"{ts}\t{word}\t{n}" for ts, word, n in sorted(rows)]
+
+
+def test_open_windows_are_kept_on_disk(spark, tmp_dir):
+    land(spark, [(i, "words", "a b", T0 + dt.timedelta(hours=i)) for i in range(4)], LINES, f"{tmp_dir}/in", 1)
+    ST.persist_word_count_job(spark, f"{tmp_dir}/in/p*", f"{tmp_dir}/out")
+    with open(f"{tmp_dir}/out/_checkpoint/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
