@@ -5,6 +5,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.test_streaming import ENV, T0
@@ -13,7 +14,7 @@ from tidemark.operators import board as B
 from tidemark.operators import decode as D
 from tidemark.operators import outputs as O
 from tidemark.streaming import market as SM
-from tidemark.streaming.kept import merge_ranges, unread
+from tidemark.streaming.kept import RANGES, merge_ranges, unread
 
 STOCKS = ["A.SZ", "B.SH", "C.SZ", "X.SZ"]
 
@@ -128,3 +129,23 @@ def test_offset_ranges(spark):
     asked = spark.createDataFrame([("a", p, i, None, "", None) for p in (0, 1) for i in range(11)] + [("c", 0, 0, "k", "v", T0)], ENV)
     left = [("a", 0, i) for i in (6, 7, 10)] + [("a", 1, i) for i in (0, 1, 2, 3, 4, 7, 8, 9, 10)] + [("c", 0, 0)]
     assert sorted((x.topic, x.partition, x.offset) for x in unread(asked, merged).collect()) == sorted(left)
+
+
+def test_offsets_of_one_partition_are_told_apart_in_many_tasks(spark):
+    draw = random.Random(4)
+    ranges = [("t", p, first, first + draw.randrange(60)) for p in (0, 1) for first in (draw.randrange(-50, 400) for _ in range(6))]
+    known = {(p, offset) for _, p, first, last in ranges for offset in range(first, last + 1)}
+    places = [(p, offset) for p in (0, 1) for offset in range(-60, 500)]
+    records = spark.createDataFrame([("t", *place, "v") for place in places], "topic string, partition int, offset bigint, value string")
+    held = spark.createDataFrame(ranges, RANGES)
+    merged = merge_ranges(held, length=20).collect()
+    assert {(x.partition, offset) for x in merged for offset in range(x.first, x.last + 1)} == known
+    ends = sorted((x.partition, x.first, x.last) for x in merged)
+    assert all(a[0] != b[0] or a[2] + 1 < b[1] for a, b in zip(ends, ends[1:]))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would join tasks as small as these
+    try:
+        rows = unread(records, held, length=20).select("partition", "offset", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted((x.partition, x.offset) for x in rows) == [place for place in places if place not in known]
+    assert len({x.task for x in rows if x.partition == 0}) > 2
