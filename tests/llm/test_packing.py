@@ -13,6 +13,7 @@ from tidemark.llm.queries import word_tokenizer
 TEXTS = [
     None, "", "  \t", "It's a Test, isn't it? Café café x y", "one two " * 5000, "a b c", "a b c",
     "<|endoftext|> inside<|endoftext|>text 123", "你好 \U0001f600!\x1cz İSTANBUL ΟΣ", "\x01 a\x01b !a! !",
+    "Été, naïve-co_op №5 x²y ½ 3.14 ٣٤ ſt ŉa Дом(дом) e\u0301té, 'it's' <|startoftext|>a, ǅ ΣΑΣ, K Å",
 ]
 
 
@@ -38,6 +39,13 @@ def test_word_encoder_equals_the_tokenizer_on_whole_texts():
         assert [list(array("I", x)) for x in got] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 
+def test_word_encoder_encodes_a_word_once_whatever_signs_it_has():
+    encoder = WordEncoder(word_tokenizer())
+    encoder.encode(["word, Word. (word) été, <word"])
+    assert set(encoder.known.recent) == {"word", ",", ".", "(", ")", "été", "<word"}
+    assert encoder.encode([]) == [] and encoder.encode([None, ""]) == [b"", b""]
+
+
 def test_round_trip_of_odd_rows(spark):
     rows = [(i, t, "x") for i, t in enumerate(TEXTS)] + [(5, "a b c", "x"), (None, "no id", None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, length string")
